@@ -407,3 +407,6 @@ WITH item AS (SELECT order_id, SUM(price + freight_value) AS rev FROM order_line
 SELECT ids.order_id, CAST(item.rev AS DOUBLE) AS item_total, CAST(paid.paid AS DOUBLE) AS payment_total,
        CAST(paid.paid - item.rev AS DOUBLE) AS difference, known.order_id IS NOT NULL AS in_orders
 FROM ids LEFT JOIN item USING (order_id) LEFT JOIN paid USING (order_id) LEFT JOIN known USING (order_id)"""
+
+# The trend over the default range of the range report (March 2022).
+MONTHLY_ITEM_REVENUE_RANGE_SQL = monthly_item_revenue_range_sql("2022-03-01", "2022-03-31")

@@ -17,6 +17,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import kpis, orders, quality, revenue, stats
+from orderlens.plans import etl, reports, validation
+from orderlens.session import fresh_dir
+from orderlens.sources.csv import read_csv_table, write_csv
+from orderlens.sources.warehouse import Warehouse
 from orderlens.sources.raw import MarketData, read_raw_table
 from orderlens.schemas import SPEC_BY_RAW
 
@@ -276,3 +280,93 @@ def table_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def transform_validation(spark: SparkSession, root: str) -> DataFrame:
     return quality.transform_validation(spark, _ot(_data(spark, root)))
+
+
+# -- load and batch jobs ---------------------------------------------------
+# Jobs write; each takes an optional warehouse folder and otherwise uses a
+# fresh folder under the session's shared work folder.
+
+def raw_dataset_load(spark: SparkSession, root: str) -> DataFrame:
+    """Read the nine raw tables under declared schemas; ``table_name, row_count``."""
+    return etl.raw_dataset_load(spark, root)
+
+
+def etl_run(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """The load job: star schema and CSV exports; ``table_name, row_count`` per stored table."""
+    return etl.etl_run(spark, root, warehouse_root)
+
+
+def orders_transformed(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build, store and return the per-order analysis table."""
+    return etl.orders_transformed(spark, root, warehouse_root)
+
+
+def products_dim_load(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Replace ``products_dim`` with translated products (English name as
+    ``product_category_name_translation``)."""
+    return etl.products_dim_load(spark, root, warehouse_root).select(
+        "product_id", "product_category_name", "product_category_name_translation")
+
+
+def orders_fact_by_month(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Store ``orders_fact`` partitioned by purchase month; ``month, row_count`` per partition."""
+    return etl.orders_fact_by_month(spark, root, warehouse_root)
+
+
+def _loaded_warehouse(spark: SparkSession, root: str, warehouse_root: str | None) -> str:
+
+    warehouse_root = warehouse_root or fresh_dir(spark, "warehouse")
+    etl.etl_run(spark, root, warehouse_root)
+    return warehouse_root
+
+
+def validated_etl(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load, then table checks, then derived-feature checks; all findings."""
+    return validation.validated_etl(spark, root, warehouse_root)
+
+
+def report_batch(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load, then export the eight SQL reports as CSV; ``report, row_count``."""
+    return reports.report_batch(spark, _loaded_warehouse(spark, root, warehouse_root))
+
+
+def eda_batch(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load, then store the exploratory analyses as tables; ``analysis, row_count``."""
+    return reports.eda_batch(spark, _loaded_warehouse(spark, root, warehouse_root))
+
+
+def dashboard_snapshot(spark: SparkSession, root: str, warehouse_root: str | None = None,
+                       refresh: bool = False, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Store every dashboard panel (loading first when asked or when nothing is loaded)."""
+    return reports.dashboard_snapshot(spark, root, warehouse_root, refresh, start, end)
+
+
+def sql_report_export(spark: SparkSession, root: str, warehouse_root: str | None = None,
+                      sql: str | None = None, name: str = "conversion_funnel") -> DataFrame:
+    """Load, then run a Spark SQL report over the stored tables and export it as CSV."""
+    warehouse_root = _loaded_warehouse(spark, root, warehouse_root)
+    return reports.sql_report_export(spark, warehouse_root, sql or reports.CONVERSION_FUNNEL_REPORT_SQL, name)
+
+
+def csv_reload(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load (which writes the CSV exports), then reload the orders and customers exports."""
+    warehouse_root = _loaded_warehouse(spark, root, warehouse_root)
+    return etl.csv_reload(spark, f"{warehouse_root}/_exports", warehouse_root)
+
+
+def csv_export(spark: SparkSession, root: str, table: str = "order_reviews", path: str | None = None) -> DataFrame:
+    """Write a raw table as a headed CSV folder (replacing it) and return it read back."""
+    path = path or fresh_dir(spark, f"export-{table}")
+    write_csv(read_raw_table(spark, root, table), path)
+    spec = SPEC_BY_RAW[table]
+    return read_csv_table(spark, path, spec.schema, multi_line=True)
+
+
+def warehouse_roundtrip(spark: SparkSession, root: str, table: str = "order_lines",
+                        columns: tuple[str, ...] = ("order_id", "price", "freight_value"),
+                        warehouse_root: str | None = None) -> DataFrame:
+    """Store a raw table under its warehouse name, register it, and read a projection back by name."""
+    spec = SPEC_BY_RAW[table]
+    wh = Warehouse(spark, warehouse_root or fresh_dir(spark, "warehouse"))
+    wh.write(spec.stored, read_raw_table(spark, root, table))
+    return spark.table(spec.stored).select(*columns)

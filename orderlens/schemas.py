@@ -76,7 +76,8 @@ class TableSpec:
     """One raw input: its bundle key, file name, declared schema and outputs.
 
     ``stored`` is the warehouse table it becomes (None when it is not stored)
-    and ``export`` the name of its CSV export folder.
+    and ``export`` the name of its CSV export folder (``<role>_clean``, with
+    the geolocation table exported as ``geolocation_clean``).
     """
 
     key: str
@@ -87,16 +88,17 @@ class TableSpec:
 
 
 RAW_TABLES: list[TableSpec] = [
-    TableSpec("orders", "market_orders", ORDERS, "orders_fact", "orders"),
-    TableSpec("customers", "shop_customers", CUSTOMERS, "customers_dim", "customers"),
-    TableSpec("sellers", "shop_sellers", SELLERS, "sellers_dim", "sellers"),
-    TableSpec("products", "shop_products", PRODUCTS, "products_dim", "products"),
-    TableSpec("order_items", "order_lines", ORDER_ITEMS, "order_items_fact", "order_items"),
-    TableSpec("payments", "order_payments", PAYMENTS, "payments_fact", "payments"),
-    TableSpec("reviews", "order_reviews", REVIEWS, "reviews_fact", "reviews"),
-    TableSpec("geo", "geolocation", GEOLOCATION, "geolocation_dim", "geolocation"),
+    TableSpec("orders", "market_orders", ORDERS, "orders_fact", "orders_clean"),
+    TableSpec("customers", "shop_customers", CUSTOMERS, "customers_dim", "customers_clean"),
+    TableSpec("sellers", "shop_sellers", SELLERS, "sellers_dim", "sellers_clean"),
+    TableSpec("products", "shop_products", PRODUCTS, "products_dim", "products_clean"),
+    TableSpec("order_items", "order_lines", ORDER_ITEMS, "order_items_fact", "order_items_clean"),
+    TableSpec("payments", "order_payments", PAYMENTS, "payments_fact", "payments_clean"),
+    TableSpec("reviews", "order_reviews", REVIEWS, "reviews_fact", "reviews_clean"),
+    TableSpec("geo", "geolocation", GEOLOCATION, "geolocation_dim", "geolocation_clean"),
     TableSpec("categories", "category_names", CATEGORIES, None, None),
 ]
 
 SPEC_BY_KEY = {spec.key: spec for spec in RAW_TABLES}
 SPEC_BY_RAW = {spec.raw: spec for spec in RAW_TABLES}
+SPEC_BY_STORED = {spec.stored: spec for spec in RAW_TABLES if spec.stored}
