@@ -261,19 +261,27 @@ def payment_method_share(distribution: DataFrame) -> DataFrame:
 def order_value_reconciliation(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Item revenue against payment revenue for every order id seen in any of the three tables.
 
-    All three sides are aggregated on ``order_id`` first, so the full outer
-    joins line up on the same hash partitioning.
+    Instead of full outer joins, each table contributes rows of
+    ``(order_id, line revenue, payment value, known)`` to one union, which a
+    single aggregate groups by order id: one shuffle for all three tables,
+    with map-side partial sums, and no re-partitioning of a joined result.
     """
-    item = line_revenue_by(items, "order_id")
-    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
-    known = orders.groupBy("order_id").agg(F.lit(True).alias("_known"))
-    joined = item.join(paid, "order_id", "full").join(known, "order_id", "full")
-    return joined.select(
+    money = "decimal(19,2)"
+    lines = items.select("order_id", item_revenue().cast(money).alias("_rev"),
+                         F.lit(None).cast(money).alias("_paid"), F.lit(False).alias("_known"))
+    paid = payments.select("order_id", F.lit(None).cast(money).alias("_rev"),
+                           F.col("payment_value").cast(money).alias("_paid"), F.lit(False).alias("_known"))
+    known = orders.select("order_id", F.lit(None).cast(money).alias("_rev"),
+                          F.lit(None).cast(money).alias("_paid"), F.lit(True).alias("_known"))
+    per_order = (lines.unionByName(paid).unionByName(known)
+                 .groupBy("order_id")
+                 .agg(F.sum("_rev").alias("_rev"), F.sum("_paid").alias("_paid"), F.max("_known").alias("_known")))
+    return per_order.select(
         "order_id",
         as_double("_rev").alias("item_total"),
         as_double("_paid").alias("payment_total"),
         as_double(F.col("_paid") - F.col("_rev")).alias("difference"),
-        F.coalesce(F.col("_known"), F.lit(False)).alias("in_orders"),
+        F.col("_known").alias("in_orders"),
     )
 
 
