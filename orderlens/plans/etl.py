@@ -23,10 +23,11 @@ from pyspark.sql import types as T
 from orderlens.functions.columns import month_of
 from orderlens.operators import orders as order_ops
 from orderlens.operators import quality
+from orderlens.plans.concurrent import DEFAULT_PARALLEL_JOBS, run_all
 from orderlens.schemas import FEATURE_COLUMNS, ORDERS, RAW_TABLES, SPEC_BY_STORED
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import MissingExportError, read_csv_table, write_csv
-from orderlens.sources.raw import MarketData, load_raw_dataset
+from orderlens.sources.raw import MarketData, load_raw_dataset, raw_dataset_summary
 from orderlens.sources.warehouse import Warehouse, path_exists
 
 log = logging.getLogger("orderlens.etl")
@@ -63,24 +64,32 @@ def _warn_undelivered(data: MarketData) -> int:
 
 
 def etl_run(spark: SparkSession, raw_root: str, warehouse_root: str | None = None,
-            exports_root: str | None = None, tables: list[str] | None = None) -> DataFrame:
+            exports_root: str | None = None, tables: list[str] | None = None,
+            max_parallel: int = DEFAULT_PARALLEL_JOBS) -> DataFrame:
     """Load the raw tables into the warehouse and write their CSV exports.
 
     Returns ``table_name, row_count`` for each stored table written. With
     ``tables`` only those stored tables are written (a partial reload);
     ``warehouse_root`` and ``exports_root`` default to fresh folders under
-    the session's shared work folder.
+    the session's shared work folder. The eight tables are independent and
+    are written by up to ``max_parallel`` concurrent Spark jobs.
     """
     warehouse_root = warehouse_root or fresh_dir(spark, "warehouse")
     exports_root = exports_root or f"{warehouse_root}/_exports"
     data = load_raw_dataset(spark, raw_root)
     schema = star_schema(data)
-    _warn_undelivered(data)
     wh = Warehouse(spark, warehouse_root)
     names = [n for n in STAR_TABLES if tables is None or n in tables]
-    for name in names:
-        stored = wh.write(name, schema[name])
-        write_csv(stored, f"{exports_root}/{SPEC_BY_STORED[name].export}")
+
+    def load(name: str):
+        def task():
+            stored = wh.write(name, schema[name])
+            write_csv(stored, f"{exports_root}/{SPEC_BY_STORED[name].export}")
+        return task
+
+    tasks = {name: load(name) for name in names}
+    tasks["undelivered warning"] = lambda: _warn_undelivered(data)
+    run_all(tasks, max_parallel)
     return wh.row_counts(names)
 
 
@@ -112,8 +121,6 @@ def ensure_orders_transformed(spark: SparkSession, warehouse_root: str) -> DataF
 
 def raw_dataset_load(spark: SparkSession, raw_root: str) -> DataFrame:
     """Read the nine raw tables and report ``table_name, row_count`` per table."""
-    from orderlens.sources.raw import raw_dataset_summary
-
     return raw_dataset_summary(load_raw_dataset(spark, raw_root))
 
 

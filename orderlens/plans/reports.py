@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import kpis, revenue, stats
+from orderlens.plans.concurrent import run_all
 from orderlens.plans.etl import STAR_TABLES, ensure_orders_transformed, etl_run
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import read_csv_text, write_csv
@@ -71,12 +72,16 @@ def sql_reports(t: StoredTables) -> dict[str, DataFrame]:
 def report_batch(spark: SparkSession, warehouse_root: str, reports_root: str | None = None) -> DataFrame:
     """Export each SQL report as a headed CSV folder named after it; return ``report, row_count``."""
     reports_root = reports_root or f"{warehouse_root}/_reports"
-    written = []
-    for name, df in sql_reports(StoredTables(spark, warehouse_root)).items():
-        path = f"{reports_root}/{name}"
-        write_csv(df, path)
-        written.append((name, read_csv_text(spark, path)))
-    return _counts(written, "report")
+
+    def export(name: str, df: DataFrame):
+        def task():
+            write_csv(df, f"{reports_root}/{name}")
+            return read_csv_text(spark, f"{reports_root}/{name}")
+        return task
+
+    reports = sql_reports(StoredTables(spark, warehouse_root))
+    written = run_all({name: export(name, df) for name, df in reports.items()})
+    return _counts([(name, written[name]) for name in reports], "report")
 
 
 # -- exploratory analyses --------------------------------------------------
@@ -101,8 +106,9 @@ def eda_analyses(t: StoredTables) -> dict[str, DataFrame]:
 def eda_batch(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Store each analysis as a warehouse table; return ``analysis, row_count``."""
     t = StoredTables(spark, warehouse_root)
-    written = [(name, t.wh.write(name, df)) for name, df in eda_analyses(t).items()]
-    return _counts(written, "analysis")
+    analyses = eda_analyses(t)
+    written = run_all({name: (lambda n=name, df=df: t.wh.write(n, df)) for name, df in analyses.items()})
+    return _counts([(name, written[name]) for name in analyses], "analysis")
 
 
 # -- dashboard -------------------------------------------------------------
@@ -140,9 +146,9 @@ def dashboard_snapshot(spark: SparkSession, raw_root: str, warehouse_root: str |
     if refresh or not all(wh.has(n) for n in STAR_TABLES):
         etl_run(spark, raw_root, warehouse_root)
     t = StoredTables(spark, warehouse_root)
-    written = [(name, wh.write(name, df))
-               for name, df in dashboard_panels(t, start, end).items()]
-    return _counts(written, "panel")
+    panels = dashboard_panels(t, start, end)
+    written = run_all({name: (lambda n=name, df=df: wh.write(n, df)) for name, df in panels.items()})
+    return _counts([(name, written[name]) for name in panels], "panel")
 
 
 # -- ad-hoc SQL ------------------------------------------------------------
