@@ -1,38 +1,41 @@
 """Structured Streaming jobs over the order and payment feeds.
 
 The feeds are folders of Parquet files that grow over time (any split of the
-table, in any order, late rows included). Every job checkpoints its progress
-in a caller-supplied folder on shared storage, so it can be stopped and
-restarted any number of times: Spark resumes from the last committed
-micro-batch, and a batch that was running when the job stopped is replayed
-with the same epoch id.
-
-* Payment totals are a plain streaming aggregation: Spark's state store
-  keeps one running (count, sum) per payment type. Every row counts, so the
-  totals need no de-duplication, no watermark and no cut-off for late rows.
-* The order jobs count each order on its *current* row, and a later version
-  of an order replaces an earlier one, so their counts are not running sums.
-  Each micro-batch is merged into the current-state table
-  (:class:`orderlens.plans.upsert.OrderStateTable`, snapshot = epoch id), and
-  the report is recomputed from that table and stored as the epoch's
-  snapshot of the output. Replaying an epoch rewrites the same snapshots, so
-  nothing is lost or counted twice, and rows arriving at any delay are
-  absorbed by the merge.
+table, in any order, late rows included; no watermark, so no row is ever
+dropped for lateness). Every job checkpoints its progress and state in a
+caller-supplied folder on shared storage, so it can be stopped and restarted
+any number of times: Spark resumes from the last committed micro-batch and
+replays an interrupted one with the same epoch id, and each job writes its
+output for an epoch to a place named after that epoch, so a replay
+overwrites instead of double counting.
+
+* Payment totals are a plain streaming aggregation: the state store keeps one
+  running (count, sum) per payment type, since every payment row counts.
+* The order jobs count each order on its *current* row, which a later
+  version can replace. They share one stateful step
+  (:mod:`orderlens.streaming.order_state`) that emits only the changes of
+  current rows, as signed pairs. The current-state table appends the new
+  rows to a changelog; the monthly and daily counts apply the signed deltas
+  to small snapshot tables. The work per micro-batch follows the batch, not
+  the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.functions.columns import as_double
-from orderlens.operators import kpis
+from orderlens.functions.columns import as_double, month_of
 from orderlens.operators.orders import order_features
-from orderlens.plans.upsert import OrderStateTable
 from orderlens.schemas import ORDERS, PAYMENTS
 from orderlens.sources.snapshots import SnapshotTable
+from orderlens.streaming.order_state import OrderChangelog, current_row_changes
+
+ChangeSink = Callable[[DataFrame, int], None]
 
 
 def read_feed(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,81 +52,104 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
     return writer.start()
 
 
-# -- order state -----------------------------------------------------------
-
-def start_order_state(spark: SparkSession, feed: str, state_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True,
-                      on_state=None) -> StreamingQuery:
-    """Merge each micro-batch of the order feed into the current-state table.
-
-    ``on_state(state_df, epoch_id)``, when given, runs after each merge with
-    the merged table (used by the report streams below).
-    """
-    state = OrderStateTable(spark, state_root)
+def start_current_row_stream(spark: SparkSession, feed: str, checkpoint: str, sinks: list[ChangeSink],
+                             max_files_per_trigger: int | None = None,
+                             available_now: bool = True) -> StreamingQuery:
+    """Track each order's current row over the feed and hand every micro-batch's
+    signed changes to ``sinks(changes, epoch_id)``."""
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        version = state.merge(batch, version=epoch_id)
-        if on_state is not None:
-            on_state(state.read_version(version), epoch_id)
+    def dispatch(changes: DataFrame, epoch_id: int) -> None:
+        changes = changes.persist()
+        try:
+            for sink in sinks:
+                sink(changes, epoch_id)
+        finally:
+            changes.unpersist()
 
-    stream = read_feed(spark, feed, ORDERS, max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+    changes = current_row_changes(read_feed(spark, feed, ORDERS, max_files_per_trigger))
+    return _start(changes.writeStream.foreachBatch(dispatch), checkpoint, available_now)
 
 
-def _report_stream(spark: SparkSession, feed: str, work_root: str, report, schema,
-                   max_files_per_trigger: int | None, available_now: bool) -> tuple[StreamingQuery, SnapshotTable]:
-    output = SnapshotTable(spark, f"{work_root}/output", schema)
+def apply_deltas(output: SnapshotTable, deltas: DataFrame, keys: list[str], measures: list[str],
+                 epoch_id: int) -> None:
+    """Store ``previous snapshot + deltas`` as the epoch's snapshot; drop keys whose first measure is 0."""
+    previous = output.latest_before(epoch_id)
+    combined = deltas if previous is None else output.read_version(previous).unionByName(deltas)
+    totals = combined.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    output.write(totals.filter(F.col(measures[0]) != 0), version=epoch_id)
 
-    def publish(state: DataFrame, epoch_id: int) -> None:
-        output.write(report(state), version=epoch_id)
 
-    query = start_order_state(spark, feed, f"{work_root}/state", f"{work_root}/checkpoint",
-                              max_files_per_trigger, available_now, on_state=publish)
-    return query, output
+# -- current-state table -----------------------------------------------------
 
+def start_order_state(spark: SparkSession, feed: str, work_root: str, max_files_per_trigger: int | None = None,
+                      available_now: bool = True) -> tuple[StreamingQuery, OrderChangelog]:
+    """Maintain the current-state orders table (one row per order id) from the feed."""
+    table = OrderChangelog(spark, f"{work_root}/changes")
+    query = start_current_row_stream(spark, feed, f"{work_root}/checkpoint", [table.append],
+                                     max_files_per_trigger, available_now)
+    return query, table
 
-def orders_over_time_from_state(state: DataFrame) -> DataFrame:
-    """Monthly placed and delivered orders over the current-state table."""
-    return kpis.orders_over_time(order_features(state))
 
+# -- monthly placed and delivered orders ----------------------------------------
 
 ORDERS_OVER_TIME_SCHEMA = T.StructType([
     T.StructField("month", T.StringType()), T.StructField("total_orders", T.LongType()),
     T.StructField("delivered_orders", T.LongType())])
 
 
+def monthly_order_deltas(changes: DataFrame) -> DataFrame:
+    """Signed contributions of changed current rows to the monthly order counts."""
+    fact = order_features(changes)
+    return fact.select(month_of("order_purchase_timestamp").alias("month"),
+                       F.col("sign").alias("total_orders"),
+                       (F.col("sign") * F.col("delivered_flag")).alias("delivered_orders"))
+
+
 def start_orders_over_time(spark: SparkSession, feed: str, work_root: str,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> tuple[StreamingQuery, SnapshotTable]:
-    """Keep the monthly order counts current as the order feed streams in.
+    """Keep the monthly placed and delivered order counts current as the feed streams in.
 
-    Returns the running query and the output table; its latest snapshot is
-    the current result, each replacing the one before.
+    Returns the query and the output table; its latest snapshot is the result.
     """
-    return _report_stream(spark, feed, work_root, orders_over_time_from_state,
-                          ORDERS_OVER_TIME_SCHEMA, max_files_per_trigger, available_now)
+    output = SnapshotTable(spark, f"{work_root}/output", ORDERS_OVER_TIME_SCHEMA)
 
+    def sink(changes: DataFrame, epoch_id: int) -> None:
+        apply_deltas(output, monthly_order_deltas(changes), ["month"], ["total_orders", "delivered_orders"],
+                     epoch_id)
+
+    query = start_current_row_stream(spark, feed, f"{work_root}/checkpoint", [sink],
+                                     max_files_per_trigger, available_now)
+    return query, output
 
-def daily_late_deliveries_from_state(state: DataFrame) -> DataFrame:
-    """Deliveries and late deliveries per delivery date over the current-state table."""
-    fact = order_features(state).filter(F.col("order_delivered_customer_date").isNotNull())
-    return (fact.groupBy(F.col("order_delivered_customer_date").cast("date").alias("delivery_date"))
-            .agg(F.count(F.lit(1)).alias("delivered"),
-                 F.sum("late_delivery_flag").cast("bigint").alias("late"))
-            .orderBy("delivery_date"))
 
+# -- daily deliveries ---------------------------------------------------------
 
 DAILY_LATE_SCHEMA = T.StructType([
     T.StructField("delivery_date", T.DateType()), T.StructField("delivered", T.LongType()),
     T.StructField("late", T.LongType())])
 
 
+def daily_delivery_deltas(changes: DataFrame) -> DataFrame:
+    """Signed contributions of changed current rows to the daily delivered and late counts."""
+    fact = order_features(changes).filter(F.col("order_delivered_customer_date").isNotNull())
+    return fact.select(F.col("order_delivered_customer_date").cast("date").alias("delivery_date"),
+                       F.col("sign").alias("delivered"),
+                       (F.col("sign") * F.col("late_delivery_flag")).alias("late"))
+
+
 def start_daily_late_deliveries(spark: SparkSession, feed: str, work_root: str,
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = True) -> tuple[StreamingQuery, SnapshotTable]:
-    """Keep daily delivered and late counts current as the order feed streams in."""
-    return _report_stream(spark, feed, work_root, daily_late_deliveries_from_state,
-                          DAILY_LATE_SCHEMA, max_files_per_trigger, available_now)
+    """Keep daily delivered and late counts (by delivery date) current as the feed streams in."""
+    output = SnapshotTable(spark, f"{work_root}/output", DAILY_LATE_SCHEMA)
+
+    def sink(changes: DataFrame, epoch_id: int) -> None:
+        apply_deltas(output, daily_delivery_deltas(changes), ["delivery_date"], ["delivered", "late"], epoch_id)
+
+    query = start_current_row_stream(spark, feed, f"{work_root}/checkpoint", [sink],
+                                     max_files_per_trigger, available_now)
+    return query, output
 
 
 # -- payment totals --------------------------------------------------------
@@ -138,8 +164,8 @@ def start_payment_method_totals(spark: SparkSession, feed: str, work_root: str,
                                 available_now: bool = True) -> tuple[StreamingQuery, SnapshotTable]:
     """Running payment rows and value per payment type over the payment feed.
 
-    A stateful streaming aggregation in complete mode; each epoch's full
-    result is stored as that epoch's snapshot of the output table.
+    A stateful streaming aggregation in complete mode (one row per payment
+    type); each epoch's full result is stored as that epoch's snapshot.
     """
     output = SnapshotTable(spark, f"{work_root}/output", PAYMENT_TOTALS_SCHEMA)
     totals = (read_feed(spark, feed, PAYMENTS, max_files_per_trigger)

@@ -1,0 +1,120 @@
+"""Incremental current-state tracking for the order feed.
+
+Each order's current row (the ranking rule of
+:func:`orderlens.operators.orders.current_orders`) is kept in Spark's
+streaming state store, keyed by ``order_id``, with
+``applyInPandasWithState``. When a micro-batch brings rows for an order, the
+state function compares them with the stored row and, only if the current
+row changes, emits two signed rows: ``-1`` with the old row (when there was
+one) and ``+1`` with the new row. Orders that do not change emit nothing.
+
+Downstream, every consumer works from those changes alone, so the work per
+micro-batch follows the batch, not the size of the table:
+
+* the current-state table is an append-only changelog of ``+1`` rows, one
+  folder per epoch; reading it takes each order's greatest row, which is
+  its latest;
+* report counts are kept as small snapshots updated by the signed deltas.
+
+The state store is checkpointed with the query. On restart Spark restores
+the state as of the last committed epoch and replays the interrupted epoch
+with the same id, and every output of an epoch is written to a folder named
+after it, so a replay overwrites rather than duplicates.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from orderlens.operators.orders import current_orders
+from orderlens.schemas import ORDERS
+from orderlens.sources.warehouse import path_exists
+
+ORDER_COLUMNS = ORDERS.fieldNames()
+CHANGE_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType())] + ORDERS.fields)
+STATE_SCHEMA = T.StructType([f for f in ORDERS.fields if f.name != "order_id"])
+
+_MILESTONES = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
+
+
+def _null_low(value):
+    """Sort key placing a missing value below every present one."""
+    return (0,) if value is None else (1, value)
+
+
+def rank_key(row: dict) -> tuple:
+    """The current-row order as a Python sort key.
+
+    The same total order as the batch rule: most filled milestone times,
+    latest customer delivery, latest approval, then the remaining columns in
+    table order, NULL lowest, text by code point.
+    """
+    filled = sum(row[c] is not None for c in _MILESTONES)
+    rest = tuple(_null_low(row[c]) for c in ORDER_COLUMNS if c != "order_id")
+    return (filled, _null_low(row["order_delivered_customer_date"]), _null_low(row["order_approved_at"])) + rest
+
+
+def _plain(value):
+    if value is None or value is pd.NaT:
+        return None
+    if isinstance(value, float) and pd.isna(value):
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    return value
+
+
+def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    order_id = key[0]
+    old = None
+    if state.exists:
+        old = dict(zip(STATE_SCHEMA.fieldNames(), state.get))
+        old["order_id"] = order_id
+    best = old
+    for pdf in batches:
+        for record in pdf[ORDER_COLUMNS].astype(object).itertuples(index=False, name=None):
+            row = {c: _plain(v) for c, v in zip(ORDER_COLUMNS, record)}
+            if best is None or rank_key(row) > rank_key(best):
+                best = row
+    if best is None or (old is not None and rank_key(best) == rank_key(old)):
+        return
+    state.update(tuple(best[c] for c in STATE_SCHEMA.fieldNames()))
+    out = []
+    if old is not None:
+        out.append({"sign": -1, **old})
+    out.append({"sign": 1, **best})
+    yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
+
+
+def current_row_changes(feed: DataFrame) -> DataFrame:
+    """Signed changes of each order's current row, from a streaming order feed."""
+    return feed.select(*ORDER_COLUMNS).groupBy("order_id").applyInPandasWithState(
+        _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+class OrderChangelog:
+    """The current-state orders table kept as an append-only changelog of new current rows.
+
+    ``<root>/epoch=<n>/`` holds the rows that became current in epoch n.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def append(self, changes: DataFrame, epoch_id: int) -> None:
+        rows = changes.filter(F.col("sign") == 1).select(*ORDER_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id}")
+
+    def read(self) -> DataFrame:
+        """One row per order id: its latest (greatest) current row."""
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], ORDERS)
+        log = self.spark.read.schema(ORDERS).parquet(f"{self.root}/epoch=*")
+        return current_orders(log.select(*ORDER_COLUMNS))

@@ -90,8 +90,4 @@ def test_stream_payment_totals_equal_batch(spark, odd_dir):
 def test_stream_order_state_equals_upsert(spark, odd_dir):
     raw = read_raw_table(spark, odd_dir, "market_orders")
 
-    def start(session, feed, work, max_files_per_trigger):
-        query = feeds.start_order_state(session, feed, f"{work}/state", f"{work}/checkpoint", max_files_per_trigger)
-        return query, OrderStateTable(session, f"{work}/state")
-
-    assert same(_feed_in_two_runs(spark, raw, start), orders.current_orders(raw))
+    assert same(_feed_in_two_runs(spark, raw, feeds.start_order_state), orders.current_orders(raw))
