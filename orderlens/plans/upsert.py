@@ -4,13 +4,22 @@ The table holds one row per ``order_id``: the order's current row under the
 ranking rule of :func:`orderlens.operators.orders.current_orders` (most
 filled milestone times, then latest delivery, then latest approval). That
 rule is a maximum over a total order, so merging is associative,
-commutative and idempotent: the final table does not depend on how the feed
-is split into batches, in what order they arrive, or whether a batch is
-merged twice.
+commutative and idempotent: the result does not depend on how the feed is
+split into batches, in what order they arrive, or whether a batch is merged
+twice.
 
-Each merge stores the merged table as a new snapshot
-(:class:`orderlens.sources.snapshots.SnapshotTable`), so a stopped merge
-never loses or half-publishes the table.
+Layout, under the table's root folder:
+
+* ``changes/version=<n>/`` - what merge n contributed: the batch reduced to
+  one row per order (its best row). A merge writes only this, so its cost
+  follows the batch, not the table.
+* ``base/version=<n>/`` - a compacted snapshot of every change up to n,
+  written by :meth:`OrderStateTable.compact`.
+
+Reading takes the greatest row per order over the newest base and the
+changes after it. Every folder is written through Spark's commit protocol
+and counts only once complete, and rewriting a version replaces it, so a
+stopped or replayed merge never loses, doubles or half-publishes rows.
 """
 
 from __future__ import annotations
@@ -25,27 +34,50 @@ from orderlens.sources.snapshots import SnapshotTable
 ORDER_COLUMNS = ORDERS.fieldNames()
 
 
-class OrderStateTable(SnapshotTable):
+class OrderStateTable:
     """One row per order id, merged batch by batch under the current-row rule."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, ORDERS)
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.changes = SnapshotTable(spark, f"{self.root}/changes", ORDERS)
+        self.base = SnapshotTable(spark, f"{self.root}/base", ORDERS)
 
-    def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Merge ``batch`` into the table as snapshot ``version`` (default: next); return it.
+    def _next_version(self) -> int:
+        known = self.changes.versions() + self.base.versions()
+        return max(known) + 1 if known else 0
 
-        The snapshot combines the newest completed snapshot older than
-        ``version`` with the batch, so replaying a version rebuilds the same
-        snapshot.
-        """
+    def merge(self, batch: DataFrame, version: int | None = None) -> int:
+        """Merge ``batch`` as change ``version`` (default: the next one); return the version."""
         if version is None:
-            latest = self.latest_before()
-            version = 0 if latest is None else latest + 1
-        base = self.latest_before(version)
+            version = self._next_version()
         rows = conform(batch, ORDERS, "order batch").select(*ORDER_COLUMNS)
+        return self.changes.write(current_orders(rows).select(*ORDER_COLUMNS), version)
+
+    def _live_parts(self) -> tuple[int | None, list[int]]:
+        base = self.base.latest_before()
+        newer = [v for v in self.changes.versions() if base is None or v > base]
+        return base, newer
+
+    def read(self) -> DataFrame:
+        """The current table: one row per order id."""
+        base, newer = self._live_parts()
+        paths = [f"{self.changes.root}/version={v}" for v in newer]
         if base is not None:
-            rows = self.read_version(base).select(*ORDER_COLUMNS).unionByName(rows)
-        return self.write(current_orders(rows).select(*ORDER_COLUMNS), version)
+            paths.append(f"{self.base.root}/version={base}")
+        if not paths:
+            return self.spark.createDataFrame([], ORDERS)
+        rows = self.spark.read.schema(ORDERS).parquet(*paths).select(*ORDER_COLUMNS)
+        if base is not None and not newer:
+            return rows
+        return current_orders(rows).select(*ORDER_COLUMNS)
+
+    def compact(self) -> int | None:
+        """Fold every change into a new base snapshot; return its version (None if empty)."""
+        base, newer = self._live_parts()
+        if not newer:
+            return base
+        return self.base.write(self.read(), max(newer))
 
 
 def orders_upsert(spark: SparkSession, batches: list[DataFrame], target_root: str) -> DataFrame:

@@ -14,9 +14,9 @@ overwrites instead of double counting.
 * The order jobs count each order on its *current* row, which a later
   version can replace. They share one stateful step
   (:mod:`orderlens.streaming.order_state`) that emits only the changes of
-  current rows, as signed pairs. The current-state table appends the new
-  rows to a changelog; the monthly and daily counts apply the signed deltas
-  to small snapshot tables. The work per micro-batch follows the batch, not
+  current rows, as signed pairs. The current-state table merges the new rows
+  as one change version per epoch; the monthly and daily counts apply the
+  signed deltas to small snapshot tables. The work per micro-batch follows the batch, not
   the table.
 """
 
@@ -33,7 +33,8 @@ from orderlens.functions.columns import as_double, month_of
 from orderlens.operators.orders import order_features
 from orderlens.schemas import ORDERS, PAYMENTS
 from orderlens.sources.snapshots import SnapshotTable
-from orderlens.streaming.order_state import OrderChangelog, current_row_changes
+from orderlens.plans.upsert import OrderStateTable
+from orderlens.streaming.order_state import current_row_changes
 
 ChangeSink = Callable[[DataFrame, int], None]
 
@@ -82,10 +83,18 @@ def apply_deltas(output: SnapshotTable, deltas: DataFrame, keys: list[str], meas
 # -- current-state table -----------------------------------------------------
 
 def start_order_state(spark: SparkSession, feed: str, work_root: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> tuple[StreamingQuery, OrderChangelog]:
-    """Maintain the current-state orders table (one row per order id) from the feed."""
-    table = OrderChangelog(spark, f"{work_root}/changes")
-    query = start_current_row_stream(spark, feed, f"{work_root}/checkpoint", [table.append],
+                      available_now: bool = True) -> tuple[StreamingQuery, OrderStateTable]:
+    """Maintain the current-state orders table (one row per order id) from the feed.
+
+    Each epoch's new current rows are merged as that epoch's version, so a
+    replayed epoch rewrites the same change folder.
+    """
+    table = OrderStateTable(spark, f"{work_root}/state")
+
+    def sink(changes: DataFrame, epoch_id: int) -> None:
+        table.merge(changes.filter(F.col("sign") == 1).drop("sign"), version=epoch_id)
+
+    query = start_current_row_stream(spark, feed, f"{work_root}/checkpoint", [sink],
                                      max_files_per_trigger, available_now)
     return query, table
 

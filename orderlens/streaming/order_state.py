@@ -11,9 +11,9 @@ one) and ``+1`` with the new row. Orders that do not change emit nothing.
 Downstream, every consumer works from those changes alone, so the work per
 micro-batch follows the batch, not the size of the table:
 
-* the current-state table is an append-only changelog of ``+1`` rows, one
-  folder per epoch; reading it takes each order's greatest row, which is
-  its latest;
+* the current-state table (:class:`orderlens.plans.upsert.OrderStateTable`)
+  takes the ``+1`` rows of each epoch as one merge, written as that epoch's
+  change folder;
 * report counts are kept as small snapshots updated by the signed deltas.
 
 The state store is checkpointed with the query. On restart Spark restores
@@ -27,14 +27,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlens.operators.orders import current_orders
 from orderlens.schemas import ORDERS
-from orderlens.sources.warehouse import path_exists
 
 ORDER_COLUMNS = ORDERS.fieldNames()
 CHANGE_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType())] + ORDERS.fields)
@@ -96,25 +93,3 @@ def current_row_changes(feed: DataFrame) -> DataFrame:
     """Signed changes of each order's current row, from a streaming order feed."""
     return feed.select(*ORDER_COLUMNS).groupBy("order_id").applyInPandasWithState(
         _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-class OrderChangelog:
-    """The current-state orders table kept as an append-only changelog of new current rows.
-
-    ``<root>/epoch=<n>/`` holds the rows that became current in epoch n.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def append(self, changes: DataFrame, epoch_id: int) -> None:
-        rows = changes.filter(F.col("sign") == 1).select(*ORDER_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id}")
-
-    def read(self) -> DataFrame:
-        """One row per order id: its latest (greatest) current row."""
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], ORDERS)
-        log = self.spark.read.schema(ORDERS).parquet(f"{self.root}/epoch=*")
-        return current_orders(log.select(*ORDER_COLUMNS))

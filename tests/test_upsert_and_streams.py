@@ -46,10 +46,25 @@ def test_replaying_a_version_rebuilds_the_same_snapshot(spark, odd_dir):
     table.merge(parts[1], version=1)
     before = sorted(table.read().collect(), key=str)
     table.merge(parts[1], version=1)
-    assert table.versions() == [0, 1]
+    assert table.changes.versions() == [0, 1]
     assert sorted(table.read().collect(), key=str) == before
 
 
+def test_compaction_keeps_the_table(spark, odd_dir):
+    raw = read_raw_table(spark, odd_dir, "market_orders")
+    parts = split(raw, 4)
+    table = OrderStateTable(spark, fresh_dir(spark, "state-compact"))
+    table.merge(parts[0])
+    table.merge(parts[1])
+    assert table.compact() == 1
+    table.merge(parts[2])
+    table.merge(parts[3])
+    table.merge(parts[1])
+    assert same(table.read(), orders.current_orders(raw))
+    assert table.compact() == 4
+    assert same(table.read(), orders.current_orders(raw))
+
+
 def _feed_in_two_runs(spark, df, start):
     feed, work = fresh_dir(spark, "feed"), fresh_dir(spark, "stream")
     parts = split(df, 4)
