@@ -16,7 +16,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import kpis, orders, quality, revenue, stats
+from orderlens.operators import kpis, orders, quality, revenue, reviews, stats
 from orderlens.plans import etl, reports, validation
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
@@ -130,6 +130,16 @@ def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFr
     return kpis.approx_distinct_customers_by_month(data.orders, data.customers)
 
 
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    data = _data(spark, root)
+    return kpis.seller_delivery_performance(data.order_items, _ot(data))
+
+
+def review_scores_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    data = _data(spark, root)
+    return reviews.review_scores_by_delivery(_ot(data), data.reviews)
+
+
 # -- revenue ---------------------------------------------------------------
 
 def revenue_by_category(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 
 from conftest import rows_of, same_rows
 from orderlens import run
-from orderlens.operators import kpis, orders, revenue, stats
+from orderlens.operators import kpis, orders, revenue, reviews, stats
 
 CASES = {
     "order_features": (run.order_features, orders.ORDER_FEATURES_SQL),
@@ -49,12 +49,15 @@ CASES = {
     "order_value_reconciliation": (run.order_value_reconciliation, revenue.ORDER_VALUE_RECONCILIATION_SQL),
     "summary_stats": (run.summary_stats, stats.SUMMARY_STATS_SQL),
     "delivery_histogram": (run.delivery_histogram, stats.DELIVERY_HISTOGRAM_SQL),
+    "seller_delivery_performance": (run.seller_delivery_performance, kpis.SELLER_DELIVERY_PERFORMANCE_SQL),
+    "review_scores_by_delivery": (run.review_scores_by_delivery, reviews.REVIEW_SCORES_BY_DELIVERY_SQL),
 }
 
 ORDERED = {"orders_over_time", "funnel_stages", "delivery_performance_by_state", "revenue_by_category",
            "top_products", "product_leaderboard", "seller_performance", "top_states_by_revenue",
            "monthly_item_revenue", "monthly_item_revenue_range", "payment_method_distribution",
-           "monthly_payment_revenue", "delivery_histogram"}
+           "monthly_payment_revenue", "delivery_histogram", "seller_delivery_performance",
+           "review_scores_by_delivery"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
