@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.frames import sort_bounded
 from orderlens.operators.kpis import delivery_summary
 from orderlens.schemas import FEATURE_COLUMNS
 
@@ -91,7 +92,7 @@ def flag_distributions(ot: DataFrame, flags: list[str] | None = None) -> DataFra
     return (ot.select(pairs.alias("_p"))
             .groupBy(F.col("_p.flag").alias("flag"), F.col("_p.value").alias("value"))
             .agg(F.count(F.lit(1)).alias("count"))
-            .orderBy("flag", F.col("count").desc(), F.col("value").asc_nulls_first()))
+            .transform(sort_bounded, "flag", F.col("count").desc(), F.col("value").asc_nulls_first()))
 
 
 def late_requires_delivered(ot: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), F.col("_e.position").alias("position"),
                     F.col("_e.column_name").alias("column_name"), F.col("_e.data_type").alias("data_type"),
                     F.col("_e.non_null").alias("non_null"), F.col("_rows").alias("row_count"))
-            .orderBy("position"))
+            .sortWithinPartitions("position"))
 
 
 def table_preview(df: DataFrame, n: int = 5) -> DataFrame:
@@ -130,7 +131,7 @@ def table_preview(df: DataFrame, n: int = 5) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in df.columns]
     head = df.orderBy(*order).limit(n)
     numbered = head.withColumn("row_number", F.row_number().over(Window.orderBy(*order)))
-    return numbered.select("row_number", *df.columns).orderBy("row_number")
+    return numbered.select("row_number", *df.columns).sortWithinPartitions("row_number")
 
 
 # --------------------------------------------------------------------------

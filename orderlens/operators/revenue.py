@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import as_double, item_revenue, mask_id, month_of, product_label, share_label
+from orderlens.functions.frames import sort_bounded
 from orderlens.operators.orders import ORDERS_TRANSFORMED_SQL
 
 
@@ -211,7 +212,8 @@ def monthly_item_revenue(ot: DataFrame, items: DataFrame, start=None, end=None)
     from_end = F.row_number().over(Window.orderBy(F.col("month").desc_nulls_last()))
     trimmed = (monthly.withColumn("_from_end", from_end)
                .filter(~((F.col("_from_end") == 1) & (F.coalesce(F.col("_rev"), F.lit(0)) == 0))))
-    return (trimmed.orderBy(F.col("month").asc_nulls_first())
+    # The window already gathered the months into one partition; sort them there.
+    return (trimmed.sortWithinPartitions(F.col("month").asc_nulls_first())
             .select("month", as_double(F.round("_rev", 2)).alias("total_revenue")))
 
 
@@ -235,7 +237,7 @@ def monthly_state_kpis(ot: DataFrame, customers: DataFrame, items: DataFrame) ->
                  F.sum("late_delivery_flag").cast("bigint").alias("late_orders"),
                  F.avg(F.when(delivered, F.col("delivery_time_days"))).alias("avg_delivery_days"),
                  as_double(F.sum("_rev")).alias("item_revenue"))
-            .orderBy(F.col("month").asc_nulls_first(), F.col("customer_state").asc_nulls_first()))
+            .transform(sort_bounded, F.col("month").asc_nulls_first(), F.col("customer_state").asc_nulls_first()))
 
 
 # --------------------------------------------------------------------------
@@ -246,7 +248,7 @@ def payment_method_distribution(payments: DataFrame) -> DataFrame:
     """Payment rows (not orders) and value per payment type as exact text, by value descending."""
     return (payments.groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("count"), F.sum("payment_value").alias("_v"))
-            .orderBy(F.col("_v").desc_nulls_last(), F.col("payment_type").asc_nulls_first())
+            .transform(sort_bounded, F.col("_v").desc_nulls_last(), F.col("payment_type").asc_nulls_first())
             .select("payment_type", "count", as_double("_v").alias("total_value")))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import round_ratio
+from orderlens.functions.frames import sort_bounded
 from orderlens.operators.orders import ORDERS_TRANSFORMED_SQL
 
 
@@ -41,7 +42,7 @@ def review_scores_by_delivery(ot: DataFrame, reviews: DataFrame, low_score: int
                  F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("reviews"),
                  F.try_divide(F.sum("_sum").cast("double"), F.sum("_n")).alias("avg_score"),
                  round_ratio(F.lit(100) * F.sum("_low"), F.sum("_n")).alias("low_score_pct"))
-            .orderBy("delivery_status"))
+            .transform(sort_bounded, "delivery_status"))
 
 
 REVIEW_SCORES_BY_DELIVERY_SQL = f"""

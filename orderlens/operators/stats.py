@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.frames import sort_bounded
 from orderlens.operators.orders import ORDERS_TRANSFORMED_SQL
 
 SUMMARY_SCHEMA = "mean double, median double, std double, min double, max double"
@@ -77,7 +78,7 @@ def delivery_histogram(df: DataFrame, column: str = "delivery_time_days", bins:
                     (F.lit(lo) + F.col("bin") * F.lit(width) / F.lit(float(bins))).alias("lower"),
                     (F.lit(lo) + (F.col("bin") + 1) * F.lit(width) / F.lit(float(bins))).alias("upper"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
-            .orderBy("bin"))
+            .transform(sort_bounded, "bin"))
 
 
 def delivery_density(df: DataFrame, column: str = "delivery_time_days", points: int = 200) -> DataFrame:
@@ -109,7 +110,7 @@ def delivery_density(df: DataFrame, column: str = "delivery_time_days", points:
             .select(F.col("point").cast("int").alias("point"),
                     (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
                     (F.col("_sum") / F.lit(norm)).alias("density"))
-            .orderBy("point"))
+            .transform(sort_bounded, "point"))
 
 
 def approx_percentiles(df: DataFrame, column: str, percentages=(0.5, 0.9, 0.95, 0.99),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.columns import month_of
+from orderlens.functions.frames import sort_bounded
 from orderlens.operators import orders as order_ops
 from orderlens.operators import quality
 from orderlens.plans.concurrent import DEFAULT_PARALLEL_JOBS, run_all
@@ -177,4 +178,4 @@ def orders_fact_by_month(spark: SparkSession, raw_root: str, warehouse_root: str
     dated = fact.withColumn("order_month", month_of("order_purchase_timestamp"))
     stored = Warehouse(spark, warehouse_root).write(table, dated, partition_by=["order_month"])
     return (stored.groupBy(F.col("order_month").alias("month")).agg(F.count(F.lit(1)).alias("row_count"))
-            .orderBy(F.col("month").asc_nulls_first()))
+            .transform(sort_bounded, F.col("month").asc_nulls_first()))
