@@ -16,8 +16,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this library is written for: adaptive execution
 # (runtime partition coalescing, skew-join splitting and broadcast
-# conversion), zone-less timestamps read as TIMESTAMP_NTZ, and a fixed
-# session time zone so month labels never shift.
+# conversion), zone-less timestamps read as TIMESTAMP_NTZ, a fixed session
+# time zone so month labels never shift, and the RocksDB state store, which
+# keeps per-order streaming state off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -24,9 +24,11 @@ after it, so a replay overwrites rather than duplicates.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -89,6 +91,11 @@ def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
 
 
+# The state function runs in Python workers on the executors. Its module is
+# pickled by value, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def current_row_changes(feed: DataFrame) -> DataFrame:
     """Signed changes of each order's current row, from a streaming order feed."""
     return feed.select(*ORDER_COLUMNS).groupBy("order_id").applyInPandasWithState(
