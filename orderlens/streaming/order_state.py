@@ -77,8 +77,9 @@ def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         old["order_id"] = order_id
     best = old
     for pdf in batches:
-        for record in pdf[ORDER_COLUMNS].astype(object).itertuples(index=False, name=None):
-            row = {c: _plain(v) for c, v in zip(ORDER_COLUMNS, record)}
+        # The feed is projected to the order columns, in order, before grouping.
+        for record in pdf.itertuples(index=False, name=None):
+            row = dict(zip(ORDER_COLUMNS, map(_plain, record)))
             if best is None or rank_key(row) > rank_key(best):
                 best = row
     if best is None or (old is not None and rank_key(best) == rank_key(old)):
