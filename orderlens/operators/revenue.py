@@ -222,20 +222,27 @@ def monthly_state_kpis(ot: DataFrame, customers: DataFrame, items: DataFrame) ->
 
     An order's state is its customer's (repeated customer rows count once;
     NULL when the id is NULL or unknown). Revenue covers every line of the
-    orders in the group.
+    orders in the group. Orders are summed per (month, customer id) before
+    the state lookup, so a customer with a large share of the orders (or the
+    NULL id) is reduced map-side rather than joined row by row.
     """
     states = customers.select("customer_id", "customer_state").distinct()
     per_order = line_revenue_by(items, "order_id")
-    orders = (ot.select("order_id", "customer_id", "order_purchase_timestamp", "delivered_flag",
-                        "late_delivery_flag", "delivery_time_days")
-              .join(states, "customer_id", "left")
-              .join(per_order, "order_id", "left"))
     delivered = F.col("delivered_flag") == 1
-    return (orders.groupBy(month_of("order_purchase_timestamp").alias("month"), "customer_state")
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.sum("delivered_flag").cast("bigint").alias("delivered_orders"),
-                 F.sum("late_delivery_flag").cast("bigint").alias("late_orders"),
-                 F.avg(F.when(delivered, F.col("delivery_time_days"))).alias("avg_delivery_days"),
+    per_customer = (ot.join(per_order, "order_id", "left")
+                    .groupBy(month_of("order_purchase_timestamp").alias("month"), "customer_id")
+                    .agg(F.count(F.lit(1)).alias("_orders"),
+                         F.sum("delivered_flag").alias("_delivered"),
+                         F.sum("late_delivery_flag").alias("_late"),
+                         F.sum(F.when(delivered, F.col("delivery_time_days"))).alias("_days"),
+                         F.count_if(delivered).alias("_timed"),
+                         F.sum("_rev").alias("_rev")))
+    return (per_customer.join(states, "customer_id", "left")
+            .groupBy("month", "customer_state")
+            .agg(F.sum("_orders").cast("bigint").alias("orders"),
+                 F.sum("_delivered").cast("bigint").alias("delivered_orders"),
+                 F.sum("_late").cast("bigint").alias("late_orders"),
+                 F.try_divide(F.sum("_days").cast("double"), F.sum("_timed")).alias("avg_delivery_days"),
                  as_double(F.sum("_rev")).alias("item_revenue"))
             .transform(sort_bounded, F.col("month").asc_nulls_first(), F.col("customer_state").asc_nulls_first()))
 
