@@ -9,11 +9,12 @@ Scale notes
   :func:`approx_percentiles` is the bounded-memory alternative for continuous
   columns.
 * The histogram and the density need the column's range (and, for the
-  density, its count and deviation) before they can place values. Those few
-  scalars come from one distributed aggregate; only the scalars reach the
-  driver, never rows. Bin counts are then one grouped count, and the density
-  is evaluated on a grid of m points from the distinct values weighted by
-  their counts: each task emits at most m partial sums, whatever its size.
+  density, its count and deviation) before they can place values. The input
+  is reduced once to a checkpointed table of distinct values and counts;
+  the range and deviation come from aggregates over it, and only those
+  scalars reach the driver, never rows. Bin counts are then a grouped sum,
+  and the density is evaluated on a grid of m points from the distinct
+  values weighted by their counts: each task emits at most m partial sums.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.frames import sort_bounded
 from orderlens.operators.orders import ORDERS_TRANSFORMED_SQL
+from orderlens.session import work_root
 
 SUMMARY_SCHEMA = "mean double, median double, std double, min double, max double"
 HISTOGRAM_SCHEMA = T.StructType([
@@ -45,12 +47,39 @@ def summary_stats(df: DataFrame, column: str = "delivery_time_days") -> DataFram
                   F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
 
 
-def _range_stats(df: DataFrame, column: str) -> dict:
-    """Count, minimum, maximum and sample deviation of a column, as driver scalars."""
-    x = F.col(column).cast("double")
-    row = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-                 F.stddev_samp(x).alias("s")).first()
-    return row.asDict()
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """The column's distinct non-NULL values (as doubles) with their counts ``w``.
+
+    Stored with a reliable ``checkpoint()`` in the session's shared checkpoint
+    folder, so the statistics pass and the binning pass that follow both read
+    this (usually small) table instead of recomputing the input twice.
+    """
+    work_root(df.sparkSession)
+    x = F.col(column)
+    counted = df.filter(x.isNotNull()).groupBy(x.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    # Persist first: writing a checkpoint is a second job that would otherwise recompute the input.
+    counted = counted.persist()
+    try:
+        return counted.checkpoint(eager=True)
+    finally:
+        counted.unpersist()
+
+
+def _weighted_stats(values: DataFrame) -> dict:
+    """Count, minimum, maximum and sample deviation from value counts, as driver scalars.
+
+    Two passes over the value table (the mean, then squared deviations from
+    it), which keeps the deviation accurate for large values.
+    """
+    first = values.agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+                       F.sum(F.col("w") * F.col("v")).alias("total")).first().asDict()
+    n = first["n"] or 0
+    first["s"] = None
+    if n >= 2:
+        mean = first["total"] / n
+        squares = values.agg(F.sum(F.col("w") * (F.col("v") - F.lit(mean)) ** 2).alias("ss")).first()["ss"]
+        first["s"] = math.sqrt(squares / (n - 1))
+    return first
 
 
 def delivery_histogram(df: DataFrame, column: str = "delivery_time_days", bins: int = 30) -> DataFrame:
@@ -61,17 +90,17 @@ def delivery_histogram(df: DataFrame, column: str = "delivery_time_days", bins:
     way. No rows when the column holds no value.
     """
     spark = df.sparkSession
-    stats = _range_stats(df, column)
+    values = value_counts(df, column)
+    stats = _weighted_stats(values)
     if not stats["n"]:
         return spark.createDataFrame([], HISTOGRAM_SCHEMA)
     lo, hi = float(stats["lo"]), float(stats["hi"])
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = hi - lo
-    x = F.col(column).cast("double")
-    index = F.least(F.floor((x - F.lit(lo)) * F.lit(float(bins)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-    counts = (df.filter(F.col(column).isNotNull())
-              .groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+    index = F.least(F.floor((F.col("v") - F.lit(lo)) * F.lit(float(bins)) / F.lit(width)),
+                    F.lit(bins - 1)).cast("int")
+    counts = values.groupBy(index.alias("bin")).agg(F.sum("w").alias("count"))
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(counts, "bin", "left")
             .select("bin",
@@ -87,10 +116,12 @@ def delivery_density(df: DataFrame, column: str = "delivery_time_days", points:
     Bandwidth is Scott's rule, ``h = s * n^(-1/5)`` with the sample deviation
     s; every value (repeats included) contributes
     ``exp(-((x - v) / h)^2 / 2) / (n * h * sqrt(2 * pi))``. No rows when
-    n < 2 or h = 0.
+    n < 2 or h = 0. Each distinct value is expanded over the grid once,
+    weighted by its count, and summed per grid point.
     """
     spark = df.sparkSession
-    stats = _range_stats(df, column)
+    values = value_counts(df, column)
+    stats = _weighted_stats(values)
     n, s = stats["n"], stats["s"]
     if not n or n < 2 or not s:
         return spark.createDataFrame([], DENSITY_SCHEMA)
@@ -100,8 +131,6 @@ def delivery_density(df: DataFrame, column: str = "delivery_time_days", points:
     lo, hi = float(stats["lo"]), float(stats["hi"])
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     norm = n * h * math.sqrt(2 * math.pi)
-    values = (df.filter(F.col(column).isNotNull())
-              .groupBy(F.col(column).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w")))
     grid = values.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.lit(lo) + F.col("point") * F.lit(step)
     z = (x - F.col("v")) / F.lit(h)
