@@ -125,7 +125,7 @@ def category_translation(products: DataFrame, categories: DataFrame,
     return joined.drop("_key")
 
 
-# DuckDB form of the per-order table, shared by the reference SQL of every
+# DuckDB form of the per-order table, shared by the expected-result SQL of every
 # report that reads it. ``market_orders`` and ``order_payments`` are views.
 ORDERS_TRANSFORMED_SQL = """
 WITH ranked AS (

@@ -295,7 +295,7 @@ def order_value_reconciliation(items: DataFrame, payments: DataFrame, orders: Da
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Expected-result SQL (DuckDB) for the tests.
 # --------------------------------------------------------------------------
 
 _PRODUCTS_DIM = """products_dim AS (
@@ -389,7 +389,7 @@ MONTHLY_ITEM_REVENUE_SQL = (f"WITH orders_transformed AS ({ORDERS_TRANSFORMED_SQ
 
 
 def monthly_item_revenue_range_sql(start: str, end: str) -> str:
-    """Reference SQL for the trend restricted to an inclusive purchase-date range."""
+    """Expected-result SQL for the trend restricted to an inclusive purchase-date range."""
     where = f"CAST(o.order_purchase_timestamp AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'"
     return f"WITH orders_transformed AS ({ORDERS_TRANSFORMED_SQL})" + _MONTHLY_ITEM_REVENUE_BODY.format(where=where)
 

@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL, run by DuckDB over the same tables.
+"""Each report equals its expected-result SQL, run by DuckDB over the same tables.
 
 The SQL states what a report returns independently of how the Spark plan
 computes it (pre-aggregation, struct maxima, exact rounding). Both the
