@@ -61,64 +61,79 @@ def orders_transformed_frame(spark: SparkSession, root: str) -> DataFrame:
 # -- order KPIs ------------------------------------------------------------
 
 def orders_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Placed and delivered orders per purchase month."""
     return kpis.orders_over_time(_ot(_data(spark, root)))
 
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with one order versus more than one."""
     return kpis.customer_retention(_ot(_data(spark, root)))
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed, approved and delivered, as one row."""
     return kpis.conversion_funnel(_ot(_data(spark, root)))
 
 
 def funnel_stages(spark: SparkSession, root: str) -> DataFrame:
+    """The conversion funnel in long form, one row per stage."""
     return kpis.funnel_stages(kpis.conversion_funnel(_ot(_data(spark, root))))
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
+    """Payment revenue over all distinct orders, to cents."""
     return kpis.average_order_value(_ot(_data(spark, root)))
 
 
 def average_paid_order_value(spark: SparkSession, root: str) -> DataFrame:
+    """Payment revenue over orders that have a payment row, to cents."""
     return kpis.average_paid_order_value(_data(spark, root).payments)
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of customers with more than one order; NULL ids are one customer."""
     return kpis.repeat_purchase_rate(_ot(_data(spark, root)))
 
 
 def repeat_purchase_rate_known(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of known customer ids with more than one order."""
     return kpis.repeat_purchase_rate_known(_ot(_data(spark, root)))
 
 
 def person_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat purchase rate by person rather than by customer id."""
     data = _data(spark, root)
     return kpis.person_repeat_rate(_ot(data), data.customers)
 
 
 def monthly_payment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Payment revenue per purchase month."""
     return kpis.monthly_payment_revenue(_ot(_data(spark, root)))
 
 
 def delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery time and lateness over delivered rows; delivery and approval rates over all rows."""
     return kpis.delivery_metrics(orders.order_features(_data(spark, root).orders))
 
 
 def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The five delivery measures over all orders, undelivered ones as 0 days."""
     return kpis.delivery_summary(_ot(_data(spark, root)))
 
 
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders, mean delivery days and late share per customer state."""
     data = _data(spark, root)
     return kpis.delivery_performance_by_state(_ot(data), data.customers)
 
 
 def late_delivery_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """On-time versus late orders with the late percentage."""
     return kpis.late_delivery_distribution(_ot(_data(spark, root)))
 
 
 def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Five dashboard headline figures with display labels."""
     data = _data(spark, root)
     ot = _ot(data)
     return kpis.kpi_cards(kpis.conversion_funnel(ot), kpis.average_paid_order_value(data.payments),
@@ -126,16 +141,19 @@ def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers and persons per purchase month."""
     data = _data(spark, root)
     return kpis.approx_distinct_customers_by_month(data.orders, data.customers)
 
 
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders, mean delivery days and late share per seller."""
     data = _data(spark, root)
     return kpis.seller_delivery_performance(data.order_items, _ot(data))
 
 
 def review_scores_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Review count, mean score and low-score share per delivery status."""
     data = _data(spark, root)
     return reviews.review_scores_by_delivery(_ot(data), data.reviews)
 
@@ -143,46 +161,55 @@ def review_scores_by_delivery(spark: SparkSession, root: str) -> DataFrame:
 # -- revenue ---------------------------------------------------------------
 
 def revenue_by_category(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Top English categories by item revenue."""
     data = _data(spark, root)
     return revenue.revenue_by_category(data.order_items, _products_dim(data), k)
 
 
 def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top products by item revenue with category and distinct orders."""
     data = _data(spark, root)
     return revenue.top_products(data.order_items, _products_dim(data), k)
 
 
 def product_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top products under a masked label with order count and revenue."""
     return revenue.product_leaderboard(top_products(spark, root, k))
 
 
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue and distinct orders per category and purchase month."""
     data = _data(spark, root)
     return revenue.category_monthly_revenue(data.order_items, _products_dim(data), _ot(data))
 
 
 def seller_performance(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top sellers by item revenue with distinct orders, ids masked."""
     data = _data(spark, root)
     return revenue.seller_performance(data.order_items, data.sellers, k)
 
 
 def seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, distinct orders and item revenue per seller and month."""
     data = _data(spark, root)
     return revenue.seller_monthly_revenue(data.order_items, _ot(data))
 
 
 def seller_state_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue and orders from each seller state to each customer state."""
     data = _data(spark, root)
     return revenue.seller_state_flows(data.order_items, data.sellers, _ot(data), data.customers)
 
 
 def top_states_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top customer states by item revenue."""
     data = _data(spark, root)
     return revenue.top_states_by_revenue(data.order_items, _ot(data), data.customers, k)
 
 
 def monthly_item_revenue(spark: SparkSession, root: str, start: date | None = None,
                          end: date | None = None) -> DataFrame:
+    """Item revenue per purchase month (optional inclusive date range), trailing empty month dropped."""
     data = _data(spark, root)
     return revenue.monthly_item_revenue(_ot(data), data.order_items, start, end)
 
@@ -194,19 +221,23 @@ def monthly_item_revenue_range(spark: SparkSession, root: str, start: date = dat
 
 
 def monthly_state_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, deliveries, lateness, delivery days and revenue per month and customer state."""
     data = _data(spark, root)
     return revenue.monthly_state_kpis(_ot(data), data.customers, data.order_items)
 
 
 def payment_method_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows and value per payment type."""
     return revenue.payment_method_distribution(_data(spark, root).payments)
 
 
 def payment_method_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of payment rows per type with a label above 3%."""
     return revenue.payment_method_share(revenue.payment_method_distribution(_data(spark, root).payments))
 
 
 def order_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue against payment revenue for every order id seen."""
     data = _data(spark, root)
     return revenue.order_value_reconciliation(data.order_items, data.payments, data.orders)
 
@@ -214,23 +245,28 @@ def order_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # -- statistics ------------------------------------------------------------
 
 def summary_stats(spark: SparkSession, root: str, column: str = "delivery_time_days") -> DataFrame:
+    """Mean, median, sample deviation, minimum and maximum of a column."""
     return stats.summary_stats(_ot(_data(spark, root)), column)
 
 
 def delivery_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
+    """Equal-width histogram of delivery days, empty bins kept."""
     return stats.delivery_histogram(_ot(_data(spark, root)), "delivery_time_days", bins)
 
 
 def delivery_density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of delivery days on a fixed grid."""
     return stats.delivery_density(_ot(_data(spark, root)), "delivery_time_days", points)
 
 
 def approx_delivery_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate delivery-day percentiles over delivered orders."""
     ot = _ot(_data(spark, root))
     return stats.approx_percentiles(ot.filter("delivered_flag = 1"), "delivery_time_days")
 
 
 def approx_median_delivery_days(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median of delivery days over all orders."""
     return stats.approx_median(_ot(_data(spark, root)), "delivery_time_days")
 
 
@@ -251,44 +287,54 @@ def _stored_view(data: MarketData, name: str) -> DataFrame:
 
 
 def missing_values(spark: SparkSession, root: str, table: str = "orders_fact") -> DataFrame:
+    """NULL count per column of a table, or one all-clear row."""
     return quality.missing_values(_stored_view(_data(spark, root), table), table)
 
 
 def duplicate_rows(spark: SparkSession, root: str, table: str = "order_lines",
                    keys: list[str] | None = None) -> DataFrame:
+    """Rows beyond the first per key (whole row by default)."""
     return quality.duplicate_rows(_stored_view(_data(spark, root), table), table, keys)
 
 
 def required_columns(spark: SparkSession, root: str, table: str = "orders_transformed") -> DataFrame:
+    """Which of the four derived order columns a table lacks."""
     return quality.required_columns(spark, _stored_view(_data(spark, root), table))
 
 
 def flag_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per value of the approved, delivered and late flags."""
     return quality.flag_distributions(_ot(_data(spark, root)))
 
 
 def late_requires_delivered(spark: SparkSession, root: str) -> DataFrame:
+    """Orders flagged late but not delivered."""
     return quality.late_requires_delivered(_ot(_data(spark, root)))
 
 
 def undelivered_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows without a customer-delivery time."""
     return quality.undelivered_orders(_data(spark, root).orders)
 
 
 def table_profile(spark: SparkSession, root: str, table: str = "market_orders") -> DataFrame:
+    """Each column's position, type and non-NULL count."""
     return quality.table_profile(read_raw_table(spark, root, table), table)
 
 
 def table_preview(spark: SparkSession, root: str, table: str = "market_orders", n: int = 5) -> DataFrame:
+    """The first rows of a table in a stable order."""
     return quality.table_preview(read_raw_table(spark, root, table), n)
 
 
 def table_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-value and duplicate-key findings for orders, customers and sellers."""
     data = _data(spark, root)
     return quality.table_validation({name: _stored_view(data, name) for name, _ in quality.VALIDATED_TABLES})
 
 
 def transform_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Findings on the per-order table: columns, flags, rule and summary."""
     return quality.transform_validation(spark, _ot(_data(spark, root)))
 
 
