@@ -26,7 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import as_double, item_revenue, mask_id, month_of, product_label, share_label
+from orderlens.functions.columns import (
+    as_double, item_revenue, mask_id, month_of, product_label, round_ratio, share_label,
+)
 from orderlens.functions.frames import sort_bounded
 from orderlens.operators.orders import ORDERS_TRANSFORMED_SQL
 
@@ -267,6 +269,24 @@ def payment_method_share(distribution: DataFrame) -> DataFrame:
     return distribution.select("payment_type", share).withColumn("label", share_label("share_pct"))
 
 
+def payment_installments_distribution(payments: DataFrame) -> DataFrame:
+    """Payment rows, distinct orders, value and mean value per payment type and installment count.
+
+    Every payment row counts, repeats included; types compare as exact text.
+    ``avg_value`` is the value per payment row, rounded half away from zero to
+    cents.
+    """
+    return (payments.groupBy("payment_type", "payment_installments")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.sum("payment_value").alias("_v"))
+            .select("payment_type", "payment_installments", "payments", "orders",
+                    as_double("_v").alias("total_value"),
+                    round_ratio(F.col("_v"), F.col("payments"), numerator_scale=2).alias("avg_value"))
+            .transform(sort_bounded, F.col("payment_type").asc_nulls_first(),
+                       F.col("payment_installments").asc_nulls_first()))
+
+
 def order_value_reconciliation(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Item revenue against payment revenue for every order id seen in any of the three tables.
 
@@ -427,3 +447,10 @@ FROM ids LEFT JOIN item USING (order_id) LEFT JOIN paid USING (order_id) LEFT JO
 
 # The trend over the default range of the range report (March 2022).
 MONTHLY_ITEM_REVENUE_RANGE_SQL = monthly_item_revenue_range_sql("2022-03-01", "2022-03-31")
+
+PAYMENT_INSTALLMENTS_DISTRIBUTION_SQL = """
+SELECT payment_type, payment_installments, COUNT(*) AS payments, COUNT(DISTINCT order_id) AS orders,
+       CAST(SUM(payment_value) AS DOUBLE) AS total_value,
+       sign(SUM(payment_value)) * ((200 * abs(CAST(SUM(payment_value) * 100 AS HUGEINT)) + 100 * COUNT(*))
+         // (2 * 100 * COUNT(*))) / 100.0 AS avg_value
+FROM order_payments GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""

@@ -236,6 +236,11 @@ def payment_method_share(spark: SparkSession, root: str) -> DataFrame:
     return revenue.payment_method_share(revenue.payment_method_distribution(_data(spark, root).payments))
 
 
+def payment_installments_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows, orders, value and mean value per payment type and installment count."""
+    return revenue.payment_installments_distribution(_data(spark, root).payments)
+
+
 def order_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Item revenue against payment revenue for every order id seen."""
     data = _data(spark, root)

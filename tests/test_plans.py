@@ -19,7 +19,7 @@ BATCH_REPORTS = [
     "monthly_state_kpis", "payment_method_distribution", "payment_method_share", "order_value_reconciliation",
     "summary_stats", "approx_delivery_percentiles", "approx_median_delivery_days", "flag_distributions",
     "missing_values", "duplicate_rows", "table_profile", "table_preview", "seller_delivery_performance",
-    "review_scores_by_delivery",
+    "review_scores_by_delivery", "payment_installments_distribution",
 ]
 
 

@@ -51,13 +51,15 @@ CASES = {
     "delivery_histogram": (run.delivery_histogram, stats.DELIVERY_HISTOGRAM_SQL),
     "seller_delivery_performance": (run.seller_delivery_performance, kpis.SELLER_DELIVERY_PERFORMANCE_SQL),
     "review_scores_by_delivery": (run.review_scores_by_delivery, reviews.REVIEW_SCORES_BY_DELIVERY_SQL),
+    "payment_installments_distribution": (run.payment_installments_distribution,
+                                          revenue.PAYMENT_INSTALLMENTS_DISTRIBUTION_SQL),
 }
 
 ORDERED = {"orders_over_time", "funnel_stages", "delivery_performance_by_state", "revenue_by_category",
            "top_products", "product_leaderboard", "seller_performance", "top_states_by_revenue",
            "monthly_item_revenue", "monthly_item_revenue_range", "payment_method_distribution",
            "monthly_payment_revenue", "delivery_histogram", "seller_delivery_performance",
-           "review_scores_by_delivery"}
+           "review_scores_by_delivery", "payment_installments_distribution"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
