@@ -3,11 +3,11 @@ and approximate percentiles.
 
 Scale notes
 -----------
-* The exact median uses Spark's ``median`` aggregate, whose buffer is a map
-  of value -> count merged map-side: its size follows the number of distinct
-  values (a few hundred for whole delivery days), not the number of rows.
-  :func:`approx_percentiles` is the bounded-memory alternative for continuous
-  columns.
+* The exact median of an arbitrary column is a distributed selection over
+  the column's value counts (:func:`exact_median`): value ranges are narrowed
+  by approximate-quantile buckets until few values remain, so no task or the
+  driver ever holds all distinct values. :func:`approx_percentiles` is the
+  one-pass alternative when an approximate answer will do.
 * The histogram and the density need the column's range (and, for the
   density, its count and deviation) before they can place values. The input
   is reduced once to a checkpointed table of distinct values and counts;
@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,12 +42,77 @@ DENSITY_SCHEMA = T.StructType([
 
 
 def summary_stats(df: DataFrame, column: str = "delivery_time_days") -> DataFrame:
-    """Mean, exact median, sample deviation, minimum and maximum; NULLs skipped."""
+    """Mean, exact median, sample deviation, minimum and maximum; NULLs skipped.
+
+    The median comes from :func:`exact_median`, which never gathers the
+    column's distinct values into one task; the other four measures are one
+    aggregate.
+    """
     x = F.col(column).cast("double")
-    return df.agg(F.avg(x).alias("mean"), F.median(x).alias("median"),
+    median = exact_median(df, column)
+    return df.agg(F.avg(x).alias("mean"), F.lit(median).cast("double").alias("median"),
                   F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
 
 
+# Distinct values finished in one partition by a running sum; above this the
+# value range is narrowed first.
+MEDIAN_FINAL_VALUES = 100_000
+MEDIAN_BUCKETS = 1024
+
+
+def _value_at_rank(values: DataFrame, rank: int) -> float:
+    """The value holding 1-based ``rank`` in the sorted multiset given by (v, w) counts.
+
+    While too many distinct values remain, they are cut into about
+    ``MEDIAN_BUCKETS`` ranges at approximate quantiles of v, the counts per
+    range are summed (one small row per range reaches the driver), and only
+    the range that holds the rank is kept. Each round divides the distinct
+    values by about the number of ranges; the last few are ordered by a
+    running sum inside one partition, which is bounded by
+    ``MEDIAN_FINAL_VALUES``.
+    """
+    part, below = values, 0
+    distinct = part.count()
+    while distinct > MEDIAN_FINAL_VALUES:
+        probs = [i / MEDIAN_BUCKETS for i in range(1, MEDIAN_BUCKETS)]
+        edges = sorted(set(part.approxQuantile("v", probs, 1.0 / (4 * MEDIAN_BUCKETS))))
+        splits = [-math.inf] + edges + [math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="_b").transform(part)
+        sums = sorted(bucketed.groupBy("_b").agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("m")).collect())
+        for row in sums:
+            if below + row["w"] >= rank:
+                lo, hi = splits[int(row["_b"])], splits[int(row["_b"]) + 1]
+                part = part.filter((F.col("v") >= F.lit(lo)) & (F.col("v") < F.lit(hi))
+                                   if hi != math.inf else F.col("v") >= F.lit(lo))
+                if row["m"] >= distinct:
+                    distinct = MEDIAN_FINAL_VALUES
+                else:
+                    distinct = row["m"]
+                break
+            below += row["w"]
+    running = F.sum("w").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hit = (part.withColumn("_cum", running)
+           .filter(F.col("_cum") >= F.lit(rank - below))
+           .agg(F.min("v").alias("v")).first())
+    return float(hit["v"])
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """Exact median of a column (mean of the two middle values for an even count).
+
+    Works on the column's value counts and narrows the value range until few
+    values remain (see :func:`_value_at_rank`), so memory stays bounded
+    whatever the number of distinct values. NULL when the column has no value.
+    """
+    values = value_counts(df, column)
+    n = values.agg(F.sum("w").alias("n")).first()["n"]
+    if not n:
+        return None
+    low, high = (n + 1) // 2, n // 2 + 1
+    first = _value_at_rank(values, low)
+    return first if high == low else (first + _value_at_rank(values, high)) / 2
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """The column's distinct non-NULL values (as doubles) with their counts ``w``.
 

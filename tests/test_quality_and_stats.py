@@ -133,3 +133,15 @@ def test_summary_stats_on_any_column(spark, sf001):
     assert got["median"] == pytest.approx(prices.median())
     assert got["std"] == pytest.approx(prices.std())
     assert (got["min"], got["max"]) == (prices.min(), prices.max())
+
+
+def test_exact_median_narrows_many_distinct_values(spark, monkeypatch):
+    # Generated values with many distinct entries and repeats, to force the narrowing rounds.
+    rng = np.random.default_rng(7)
+    values = np.concatenate([rng.normal(50, 20, 4000).round(3), np.full(500, 42.0), rng.integers(0, 9, 301)])
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    monkeypatch.setattr(stats, "MEDIAN_FINAL_VALUES", 50)
+    monkeypatch.setattr(stats, "MEDIAN_BUCKETS", 16)
+    assert stats.exact_median(df, "x") == float(np.median(values))
+    even = spark.createDataFrame([(float(v),) for v in values[:4000]], "x double")
+    assert stats.exact_median(even, "x") == float(np.median(values[:4000]))
