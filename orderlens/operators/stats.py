@@ -44,14 +44,26 @@ DENSITY_SCHEMA = T.StructType([
 def summary_stats(df: DataFrame, column: str = "delivery_time_days") -> DataFrame:
     """Mean, exact median, sample deviation, minimum and maximum; NULLs skipped.
 
-    The median comes from :func:`exact_median`, which never gathers the
-    column's distinct values into one task; the other four measures are one
-    aggregate.
+    The input is read once, into a cached table of distinct values and
+    counts. All five measures come from that table: the mean, minimum and
+    maximum from one weighted aggregate, then the deviation (squared
+    deviations from the mean) and the median (:func:`median_of_counts`, which
+    never gathers all distinct values into one task). The result is one row
+    of scalars, all NULL when the column holds no value; the cache is released
+    before returning.
     """
-    x = F.col(column).cast("double")
-    median = exact_median(df, column)
-    return df.agg(F.avg(x).alias("mean"), F.lit(median).cast("double").alias("median"),
-                  F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
+    values = distinct_value_counts(df, column).persist()
+    try:
+        stats = _weighted_stats(values)
+        n = stats["n"] or 0
+        if not n:
+            row = (None, None, None, None, None)
+        else:
+            row = (stats["total"] / n, median_of_counts(values, n, stats["m"]), stats["s"],
+                   float(stats["lo"]), float(stats["hi"]))
+    finally:
+        values.unpersist()
+    return df.sparkSession.createDataFrame([row], SUMMARY_SCHEMA)
 
 
 # Distinct values finished in one partition by a running sum; above this the
@@ -60,19 +72,17 @@ MEDIAN_FINAL_VALUES = 100_000
 MEDIAN_BUCKETS = 1024
 
 
-def _value_at_rank(values: DataFrame, rank: int) -> float:
-    """The value holding 1-based ``rank`` in the sorted multiset given by (v, w) counts.
+def _narrow(values: DataFrame, rank: int, distinct: int) -> tuple[DataFrame, int]:
+    """Cut the (v, w) counts down to a value range that holds 1-based ``rank``.
 
     While too many distinct values remain, they are cut into about
     ``MEDIAN_BUCKETS`` ranges at approximate quantiles of v, the counts per
     range are summed (one small row per range reaches the driver), and only
     the range that holds the rank is kept. Each round divides the distinct
-    values by about the number of ranges; the last few are ordered by a
-    running sum inside one partition, which is bounded by
-    ``MEDIAN_FINAL_VALUES``.
+    values by about the number of ranges. Returns the remaining counts and
+    the number of values below them.
     """
     part, below = values, 0
-    distinct = part.count()
     while distinct > MEDIAN_FINAL_VALUES:
         probs = [i / MEDIAN_BUCKETS for i in range(1, MEDIAN_BUCKETS)]
         edges = sorted(set(part.approxQuantile("v", probs, 1.0 / (4 * MEDIAN_BUCKETS))))
@@ -82,47 +92,76 @@ def _value_at_rank(values: DataFrame, rank: int) -> float:
         for row in sums:
             if below + row["w"] >= rank:
                 lo, hi = splits[int(row["_b"])], splits[int(row["_b"]) + 1]
-                part = part.filter((F.col("v") >= F.lit(lo)) & (F.col("v") < F.lit(hi))
-                                   if hi != math.inf else F.col("v") >= F.lit(lo))
-                if row["m"] >= distinct:
-                    distinct = MEDIAN_FINAL_VALUES
-                else:
-                    distinct = row["m"]
+                keep = F.col("v") >= F.lit(lo)
+                if hi != math.inf:
+                    keep = keep & (F.col("v") < F.lit(hi))
+                part = part.filter(keep)
+                # A round that cannot split the range any further ends the narrowing.
+                distinct = row["m"] if row["m"] < distinct else MEDIAN_FINAL_VALUES
                 break
             below += row["w"]
+    return part, below
+
+
+def _values_at_ranks(values: DataFrame, ranks: list[int], distinct: int) -> list[float]:
+    """The values holding the given 1-based ranks in the multiset of (v, w) counts.
+
+    The remaining range (at most ``MEDIAN_FINAL_VALUES`` distinct values) is
+    ordered by a running sum inside one partition. When no narrowing is
+    needed, every rank is answered in the same pass.
+    """
     running = F.sum("w").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hit = (part.withColumn("_cum", running)
-           .filter(F.col("_cum") >= F.lit(rank - below))
-           .agg(F.min("v").alias("v")).first())
-    return float(hit["v"])
+    groups = [list(dict.fromkeys(ranks))] if distinct <= MEDIAN_FINAL_VALUES else [[r] for r in dict.fromkeys(ranks)]
+    found: dict[int, float] = {}
+    for group in groups:
+        part, below = _narrow(values, group[0], distinct)
+        row = (part.withColumn("_cum", running)
+               .agg(*[F.min(F.when(F.col("_cum") >= F.lit(r - below), F.col("v"))).alias(f"r{i}")
+                      for i, r in enumerate(group)]).first())
+        for i, r in enumerate(group):
+            found[r] = float(row[f"r{i}"])
+    return [found[r] for r in ranks]
+
+
+def median_of_counts(values: DataFrame, n: int, distinct: int) -> float:
+    """Exact median (mean of the two middle values for an even count) of (v, w) counts."""
+    first, second = _values_at_ranks(values, [(n + 1) // 2, n // 2 + 1], distinct)
+    return (first + second) / 2
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Exact median of a column (mean of the two middle values for an even count).
 
     Works on the column's value counts and narrows the value range until few
-    values remain (see :func:`_value_at_rank`), so memory stays bounded
-    whatever the number of distinct values. NULL when the column has no value.
+    values remain (see :func:`_narrow`), so memory stays bounded whatever the
+    number of distinct values. NULL when the column has no value.
     """
-    values = value_counts(df, column)
-    n = values.agg(F.sum("w").alias("n")).first()["n"]
-    if not n:
-        return None
-    low, high = (n + 1) // 2, n // 2 + 1
-    first = _value_at_rank(values, low)
-    return first if high == low else (first + _value_at_rank(values, high)) / 2
+    values = distinct_value_counts(df, column).persist()
+    try:
+        totals = values.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("m")).first()
+        if not totals["n"]:
+            return None
+        return median_of_counts(values, totals["n"], totals["m"])
+    finally:
+        values.unpersist()
+
+
+def distinct_value_counts(df: DataFrame, column: str) -> DataFrame:
+    """The column's distinct non-NULL values (as doubles) ``v`` with their counts ``w``."""
+    x = F.col(column)
+    return df.filter(x.isNotNull()).groupBy(x.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w"))
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """The column's distinct non-NULL values (as doubles) with their counts ``w``.
+    """:func:`distinct_value_counts`, stored with a reliable ``checkpoint()``.
 
-    Stored with a reliable ``checkpoint()`` in the session's shared checkpoint
-    folder, so the statistics pass and the binning pass that follow both read
-    this (usually small) table instead of recomputing the input twice.
+    The checkpoint lives in the session's shared checkpoint folder, so the
+    statistics pass and the binning pass that follow, and the lazily returned
+    histogram or density built on it, read this (usually small) table instead
+    of recomputing the input.
     """
     work_root(df.sparkSession)
-    x = F.col(column)
-    counted = df.filter(x.isNotNull()).groupBy(x.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    counted = distinct_value_counts(df, column)
     # Persist first: writing a checkpoint is a second job that would otherwise recompute the input.
     counted = counted.persist()
     try:
@@ -132,13 +171,13 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def _weighted_stats(values: DataFrame) -> dict:
-    """Count, minimum, maximum and sample deviation from value counts, as driver scalars.
+    """Count, distinct count, minimum, maximum, sum and sample deviation from value counts.
 
     Two passes over the value table (the mean, then squared deviations from
     it), which keeps the deviation accurate for large values.
     """
-    first = values.agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                       F.sum(F.col("w") * F.col("v")).alias("total")).first().asDict()
+    first = values.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("m"), F.min("v").alias("lo"),
+                       F.max("v").alias("hi"), F.sum(F.col("w") * F.col("v")).alias("total")).first().asDict()
     n = first["n"] or 0
     first["s"] = None
     if n >= 2:
