@@ -83,16 +83,21 @@ def apply_deltas(output: SnapshotTable, deltas: DataFrame, keys: list[str], meas
 # -- current-state table -----------------------------------------------------
 
 def start_order_state(spark: SparkSession, feed: str, work_root: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> tuple[StreamingQuery, OrderStateTable]:
+                      available_now: bool = True,
+                      compact_every: int | None = 50) -> tuple[StreamingQuery, OrderStateTable]:
     """Maintain the current-state orders table (one row per order id) from the feed.
 
     Each epoch's new current rows are merged as that epoch's version, so a
-    replayed epoch rewrites the same change folder.
+    replayed epoch rewrites the same change folder. Every ``compact_every``
+    epochs the change versions are folded into a new base snapshot, which
+    keeps reads from growing with the number of epochs.
     """
     table = OrderStateTable(spark, f"{work_root}/state")
 
     def sink(changes: DataFrame, epoch_id: int) -> None:
         table.merge(changes.filter(F.col("sign") == 1).drop("sign"), version=epoch_id)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            table.compact()
 
     query = start_current_row_stream(spark, feed, f"{work_root}/checkpoint", [sink],
                                      max_files_per_trigger, available_now)

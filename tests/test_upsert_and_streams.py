@@ -106,3 +106,13 @@ def test_stream_order_state_equals_upsert(spark, odd_dir):
     raw = read_raw_table(spark, odd_dir, "market_orders")
 
     assert same(_feed_in_two_runs(spark, raw, feeds.start_order_state), orders.current_orders(raw))
+
+
+def test_stream_order_state_with_frequent_compaction(spark, odd_dir):
+    raw = read_raw_table(spark, odd_dir, "market_orders")
+
+    def start(session, feed, work, max_files_per_trigger):
+        return feeds.start_order_state(session, feed, work, max_files_per_trigger, compact_every=2)
+
+    got = _feed_in_two_runs(spark, raw, start)
+    assert same(got, orders.current_orders(raw))
