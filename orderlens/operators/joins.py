@@ -1,0 +1,54 @@
+"""Dimension joins that stay balanced when a few keys hold much of the data.
+
+A fact table may have a key (a seller, a product) that holds a large share
+of its rows. In a shuffle join every row of that key lands in one task.
+:func:`join_splitting_hot_keys` takes those keys out of the shuffle: their
+fact rows stay where they are and meet a broadcast of just the hot keys'
+dimension rows, while all other keys take the ordinary join.
+
+Hot keys are found from a sample of the key column with a frequent-items
+sketch of at most ``1 / share`` counters, so at most that many keys are
+returned: the broadcast side has a proven bound of that many keys times
+their dimension rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.01
+SAMPLE_FRACTION = 0.02
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION,
+             seed: int = 17) -> list:
+    """Keys holding at least ``share`` of ``df``'s rows, from a sample of the key column.
+
+    One pass with Spark's frequent-items sketch, which keeps at most
+    ``1 / share`` counters: every key at or above the share is returned, and
+    a few lighter keys may be too (they only join by broadcast as well).
+    NULL is never returned.
+    """
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    found = sample.stat.freqItems([key], support=share).first()
+    return [k for k in (found[0] if found else []) if k is not None]
+
+
+def join_splitting_hot_keys(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                            hot: list | None = None) -> DataFrame:
+    """``facts.join(dim, key, how)`` with the rows of hot keys joined by broadcast.
+
+    ``how`` is ``inner`` or ``left``. ``hot`` defaults to :func:`hot_keys` of
+    the fact side. Fact rows with a NULL key go with the ordinary join, so a
+    left join keeps them.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how}")
+    hot = hot_keys(facts, key) if hot is None else hot
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    other_rows = facts.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    return hot_rows.unionByName(other_rows)

@@ -15,8 +15,11 @@ partial aggregation runs map-side, so a hot key is reduced inside each task
 before any shuffle, and the joins that follow see one row per key instead of
 one per line. Distinct-order counts use Spark's two-level distinct plan,
 which shuffles on (key, order_id) first and so spreads a hot key over many
-tasks. Dimension joins are left to the size-checked planner: a small side is
-broadcast, a large one sort-merge joined with AQE splitting skewed partitions.
+tasks. Dimension joins are left to the size-checked planner (a small side is
+broadcast, a large one sort-merge joined with AQE splitting skewed
+partitions), except where a report must join at order grain on a skewed key:
+there the hot keys' rows are joined by a bounded broadcast
+(:mod:`orderlens.operators.joins`).
 Top-k results use ``orderBy().limit()``, which plans as a per-partition top-k
 merge (TakeOrderedAndProject) rather than a full sort.
 """
@@ -30,6 +33,7 @@ from orderlens.functions.columns import (
     as_double, item_revenue, mask_id, month_of, product_label, round_ratio, share_label,
 )
 from orderlens.functions.frames import sort_bounded
+from orderlens.operators.joins import hot_keys, join_splitting_hot_keys
 from orderlens.operators.orders import ORDERS_TRANSFORMED_SQL
 
 
@@ -97,7 +101,9 @@ def category_monthly_revenue(items: DataFrame, products_dim: DataFrame, ot: Data
     per_order_product = line_revenue_by(items, "order_id", "product_id")
     months = ot.select("order_id", month_of("order_purchase_timestamp").alias("month"))
     dim = products_dim.select("product_id", F.col("product_category_name_english").alias("category"))
-    dated = per_order_product.join(months, "order_id", "left").join(dim, "product_id")
+    # Lines of a very frequent product are joined to its category by broadcast, not shuffled.
+    dated = join_splitting_hot_keys(per_order_product.join(months, "order_id", "left"), dim, "product_id",
+                                    hot=hot_keys(items, "product_id"))
     return (dated.groupBy("category", "month")
             .agg(as_double(F.sum("_rev")).alias("item_revenue"),
                  F.count_distinct("order_id").alias("orders"))
@@ -153,8 +159,9 @@ def seller_state_flows(items: DataFrame, sellers: DataFrame, ot: DataFrame,
     buyer = (ot.select("order_id", "customer_id").join(states, "customer_id", "left")
              .select("order_id", "customer_state"))
     seller_states = sellers.select("seller_id", "seller_state").distinct()
-    flows = (per_order_seller.join(buyer, "order_id", "left")
-             .join(seller_states, "seller_id", "left"))
+    # Lines of a very large seller meet its state by broadcast, not through a shuffle.
+    flows = join_splitting_hot_keys(per_order_seller.join(buyer, "order_id", "left"), seller_states,
+                                    "seller_id", "left", hot=hot_keys(items, "seller_id"))
     return (flows.groupBy("seller_state", "customer_state")
             .agg(F.sum("_lines").cast("bigint").alias("lines"),
                  F.count_distinct("order_id").alias("orders"),

@@ -1,0 +1,39 @@
+"""Joins that split hot keys give the same rows as the plain join."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from orderlens.operators.joins import hot_keys, join_splitting_hot_keys
+
+
+def _facts(spark):
+    # Made-up facts: key "h" holds half of the rows, NULL keys are present, "z" has no dimension row.
+    rows = [("h", i) for i in range(3000)] + [(f"k{i % 300}", i) for i in range(2900)] + \
+           [(None, i) for i in range(50)] + [("z", i) for i in range(50)]
+    return spark.createDataFrame(rows, "key string, amount int")
+
+
+def _dim(spark):
+    rows = [("h", "hot-a"), ("h", "hot-b")] + [(f"k{i}", f"state{i % 7}") for i in range(300)]
+    return spark.createDataFrame(rows, "key string, attr string")
+
+
+def same(a, b) -> bool:
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hot_keys_finds_the_heavy_key_within_the_bound(spark):
+    found = hot_keys(_facts(spark), "key", share=0.05, fraction=0.5)
+    assert "h" in found and None not in found
+    assert len(found) <= 20
+
+
+def test_split_join_equals_plain_join(spark):
+    facts, dim = _facts(spark), _dim(spark)
+    for how in ("inner", "left"):
+        got = join_splitting_hot_keys(facts, dim, "key", how, hot=["h"])
+        assert same(got, facts.join(dim, "key", how)), how
+    left = join_splitting_hot_keys(facts, dim, "key", "left", hot=["h"])
+    assert left.where(F.col("key").isNull()).count() == 50
+    assert same(join_splitting_hot_keys(facts, dim, "key", "inner"), facts.join(dim, "key"))
