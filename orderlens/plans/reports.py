@@ -10,6 +10,7 @@ back from what was written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,28 +87,38 @@ def report_batch(spark: SparkSession, warehouse_root: str, reports_root: str | N
 
 # -- exploratory analyses --------------------------------------------------
 
-def eda_analyses(t: StoredTables) -> dict[str, DataFrame]:
-    """The exploratory analyses, keyed by the table each is stored as."""
+def eda_analyses(t: StoredTables) -> dict[str, Callable[[], DataFrame]]:
+    """The exploratory analyses, keyed by the table each is stored as.
+
+    Each is a function building the analysis: the statistics run a small
+    eager pass for their scalars, so building them inside the batch's worker
+    threads lets those passes overlap too.
+    """
     ot = t.ot
+    items, products = t.order_items_fact, t.products_dim
     return {
-        "summary_stats": stats.summary_stats(ot, "delivery_time_days"),
-        "delivery_histogram": stats.delivery_histogram(ot, "delivery_time_days", 30),
-        "delivery_density": stats.delivery_density(ot, "delivery_time_days", 200),
-        "late_delivery_distribution": kpis.late_delivery_distribution(ot),
-        "monthly_payment_revenue": kpis.monthly_payment_revenue(ot),
-        "revenue_by_category_top15": revenue.revenue_by_category(t.order_items_fact, t.products_dim, 15),
-        "top_products": revenue.top_products(t.order_items_fact, t.products_dim, 10),
-        "funnel_stages": kpis.funnel_stages(kpis.conversion_funnel(ot)),
-        "average_order_value": kpis.average_order_value(ot),
-        "repeat_purchase_rate": kpis.repeat_purchase_rate(ot),
+        "summary_stats": lambda: stats.summary_stats(ot, "delivery_time_days"),
+        "delivery_histogram": lambda: stats.delivery_histogram(ot, "delivery_time_days", 30),
+        "delivery_density": lambda: stats.delivery_density(ot, "delivery_time_days", 200),
+        "late_delivery_distribution": lambda: kpis.late_delivery_distribution(ot),
+        "monthly_payment_revenue": lambda: kpis.monthly_payment_revenue(ot),
+        "revenue_by_category_top15": lambda: revenue.revenue_by_category(items, products, 15),
+        "top_products": lambda: revenue.top_products(items, products, 10),
+        "funnel_stages": lambda: kpis.funnel_stages(kpis.conversion_funnel(ot)),
+        "average_order_value": lambda: kpis.average_order_value(ot),
+        "repeat_purchase_rate": lambda: kpis.repeat_purchase_rate(ot),
     }
 
 
 def eda_batch(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    """Store each analysis as a warehouse table; return ``analysis, row_count``."""
+    """Store each analysis as a warehouse table; return ``analysis, row_count``.
+
+    The per-order table is built and stored once, before the analyses start
+    side by side.
+    """
     t = StoredTables(spark, warehouse_root)
     analyses = eda_analyses(t)
-    written = run_all({name: (lambda n=name, df=df: t.wh.write(n, df)) for name, df in analyses.items()})
+    written = run_all({name: (lambda n=name, build=build: t.wh.write(n, build())) for name, build in analyses.items()})
     return _counts([(name, written[name]) for name in analyses], "analysis")
 
 
