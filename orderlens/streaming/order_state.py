@@ -60,6 +60,7 @@ def rank_key(row: dict) -> tuple:
 
 
 def _plain(value):
+    """A pandas cell as a plain Python value (NaT and NaN as None, Timestamp as datetime)."""
     if value is None or value is pd.NaT:
         return None
     if isinstance(value, float) and pd.isna(value):
@@ -70,6 +71,7 @@ def _plain(value):
 
 
 def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State function for one order id: keep its best row, emit -1/+1 rows when it changes."""
     order_id = key[0]
     old = None
     if state.exists:
