@@ -7,12 +7,14 @@ the rest arrives.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens import run
 from orderlens.operators import orders
 from orderlens.plans.upsert import OrderStateTable, orders_upsert
 from orderlens.session import fresh_dir
+from orderlens.sources.snapshots import SnapshotTable
 from orderlens.sources.raw import read_raw_table
 from orderlens.streaming import feeds
 
@@ -116,3 +118,30 @@ def test_stream_order_state_with_frequent_compaction(spark, odd_dir):
 
     got = _feed_in_two_runs(spark, raw, start)
     assert same(got, orders.current_orders(raw))
+
+
+def test_stream_recovers_from_a_failure_inside_an_epoch(spark, odd_dir):
+    """The epoch fails after its counts were written; the restart replays it exactly once."""
+    raw = read_raw_table(spark, odd_dir, "market_orders")
+    feed, work = fresh_dir(spark, "feed"), fresh_dir(spark, "stream")
+    for i, part in enumerate(split(raw, 3)):
+        part.write.parquet(f"{feed}/part={i}")
+    output = SnapshotTable(spark, f"{work}/output", feeds.ORDERS_OVER_TIME_SCHEMA)
+
+    def counts(changes, epoch_id):
+        feeds.apply_deltas(output, feeds.monthly_order_deltas(changes), ["month"],
+                           ["total_orders", "delivered_orders"], epoch_id)
+
+    def crash_on_epoch_one(changes, epoch_id):
+        if epoch_id == 1:
+            raise RuntimeError("stopped in the middle of epoch 1")
+
+    first = feeds.start_current_row_stream(spark, f"{feed}/*/*.parquet", f"{work}/checkpoint",
+                                           [counts, crash_on_epoch_one], max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        first.awaitTermination()
+    assert output.versions() == [0, 1]
+    second = feeds.start_current_row_stream(spark, f"{feed}/*/*.parquet", f"{work}/checkpoint", [counts],
+                                            max_files_per_trigger=1)
+    second.awaitTermination()
+    assert same(output.read(), run.orders_over_time(spark, odd_dir))
