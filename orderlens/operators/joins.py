@@ -6,6 +6,9 @@ of its rows. In a shuffle join every row of that key lands in one task.
 fact rows stay where they are and meet a broadcast of just the hot keys'
 dimension rows, while all other keys take the ordinary join.
 
+:func:`join_dimension` first checks whether the dimension is small enough to
+broadcast whole (a bounded count), and only otherwise splits hot keys.
+
 Hot keys are found from a sample of the key column with a frequent-items
 sketch of at most ``1 / share`` counters, so at most that many keys are
 returned: the broadcast side has a proven bound of that many keys times
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
 SAMPLE_FRACTION = 0.02
+# A projected dimension (a key and one or two attributes) of at most this many
+# rows is broadcast whole: roughly 10 MB, Spark's default broadcast size.
+BROADCAST_ROWS = 200_000
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION,
@@ -52,3 +58,23 @@ def join_splitting_hot_keys(facts: DataFrame, dim: DataFrame, key: str, how: str
     hot_rows = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
     other_rows = facts.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
     return hot_rows.unionByName(other_rows)
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has at most ``rows`` rows; stops counting after ``rows + 1``."""
+    return df.limit(rows + 1).count() <= rows
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   key_source: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Attach a dimension to facts on ``key`` without letting one key load one task.
+
+    A dimension proven small (at most ``broadcast_rows`` rows, checked with a
+    bounded count) is broadcast whole, so no fact row is shuffled. A larger
+    one goes through :func:`join_splitting_hot_keys`, with hot keys detected
+    on ``key_source`` (default: the facts), for example the raw table before
+    an expensive aggregation.
+    """
+    if has_at_most(dim, broadcast_rows):
+        return facts.join(F.broadcast(dim), key, how)
+    return join_splitting_hot_keys(facts, dim, key, how, hot=hot_keys(key_source or facts, key))

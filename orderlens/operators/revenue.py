@@ -33,7 +33,7 @@ from orderlens.functions.columns import (
     as_double, item_revenue, mask_id, month_of, product_label, round_ratio, share_label,
 )
 from orderlens.functions.frames import sort_bounded
-from orderlens.operators.joins import hot_keys, join_splitting_hot_keys
+from orderlens.operators.joins import join_dimension
 from orderlens.operators.orders import ORDERS_TRANSFORMED_SQL
 
 
@@ -101,9 +101,9 @@ def category_monthly_revenue(items: DataFrame, products_dim: DataFrame, ot: Data
     per_order_product = line_revenue_by(items, "order_id", "product_id")
     months = ot.select("order_id", month_of("order_purchase_timestamp").alias("month"))
     dim = products_dim.select("product_id", F.col("product_category_name_english").alias("category"))
-    # Lines of a very frequent product are joined to its category by broadcast, not shuffled.
-    dated = join_splitting_hot_keys(per_order_product.join(months, "order_id", "left"), dim, "product_id",
-                                    hot=hot_keys(items, "product_id"))
+    # Lines of a very frequent product must not meet their category in one task.
+    dated = join_dimension(per_order_product.join(months, "order_id", "left"), dim, "product_id",
+                           key_source=items)
     return (dated.groupBy("category", "month")
             .agg(as_double(F.sum("_rev")).alias("item_revenue"),
                  F.count_distinct("order_id").alias("orders"))
@@ -159,9 +159,9 @@ def seller_state_flows(items: DataFrame, sellers: DataFrame, ot: DataFrame,
     buyer = (ot.select("order_id", "customer_id").join(states, "customer_id", "left")
              .select("order_id", "customer_state"))
     seller_states = sellers.select("seller_id", "seller_state").distinct()
-    # Lines of a very large seller meet its state by broadcast, not through a shuffle.
-    flows = join_splitting_hot_keys(per_order_seller.join(buyer, "order_id", "left"), seller_states,
-                                    "seller_id", "left", hot=hot_keys(items, "seller_id"))
+    # Lines of a very large seller must not meet its state in one task.
+    flows = join_dimension(per_order_seller.join(buyer, "order_id", "left"), seller_states,
+                           "seller_id", "left", key_source=items)
     return (flows.groupBy("seller_state", "customer_state")
             .agg(F.sum("_lines").cast("bigint").alias("lines"),
                  F.count_distinct("order_id").alias("orders"),

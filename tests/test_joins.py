@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import hot_keys, join_splitting_hot_keys
+from orderlens.operators.joins import has_at_most, hot_keys, join_dimension, join_splitting_hot_keys
 
 
 def _facts(spark):
@@ -37,3 +37,12 @@ def test_split_join_equals_plain_join(spark):
     left = join_splitting_hot_keys(facts, dim, "key", "left", hot=["h"])
     assert left.where(F.col("key").isNull()).count() == 50
     assert same(join_splitting_hot_keys(facts, dim, "key", "inner"), facts.join(dim, "key"))
+
+
+def test_join_dimension_takes_either_path(spark):
+    facts, dim = _facts(spark), _dim(spark)
+    assert has_at_most(dim, 302) and not has_at_most(dim, 301)
+    for limit in (1_000, 10):
+        for how in ("inner", "left"):
+            got = join_dimension(facts, dim, "key", how, broadcast_rows=limit)
+            assert same(got, facts.join(dim, "key", how)), (limit, how)
