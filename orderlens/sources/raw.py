@@ -34,14 +34,11 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
         raise MissingTableError(f"table {table} lacks declared column(s): {', '.join(missing)}")
     declared = {f.name: f.dataType for f in schema.fields}
     current = dict(df.dtypes)
-    out = []
-    for name in df.columns:
-        dtype = declared.get(name)
-        if dtype is None or current[name] == dtype.simpleString():
-            out.append(F.col(name))
-        else:
-            out.append(F.col(name).cast(dtype).alias(name))
-    return df.select(*out)
+    to_cast = {name for name, dtype in declared.items() if current[name] != dtype.simpleString()}
+    if not to_cast:
+        return df
+    return df.select(*[F.col(name).cast(declared[name]).alias(name) if name in to_cast else F.col(name)
+                       for name in df.columns])
 
 
 # File schemas already read, keyed by table path and a digest of its file list.
