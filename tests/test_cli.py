@@ -18,3 +18,16 @@ def test_writes_result(spark, sf0001):
     out = fresh_dir(spark, "cli-out")
     assert main(["revenue_by_category", "--raw", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["category", "total_revenue"]
+
+
+def test_writes_csv_and_runs_jobs_into_a_warehouse(spark, sf0001):
+    from orderlens.sources.csv import read_csv_text
+    from orderlens.sources.warehouse import Warehouse
+
+    out = fresh_dir(spark, "cli-csv")
+    assert main(["orders_over_time", "--raw", sf0001, "--out", out, "--csv"]) == 0
+    assert read_csv_text(spark, out).columns == ["month", "total_orders", "delivered_orders"]
+    warehouse, counts = fresh_dir(spark, "cli-warehouse"), fresh_dir(spark, "cli-counts")
+    assert main(["etl_run", "--raw", sf0001, "--warehouse", warehouse, "--out", counts]) == 0
+    assert Warehouse(spark, warehouse).has("orders_fact")
+    assert spark.read.parquet(counts).count() == 8
