@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library is written for: adaptive execution
 # (runtime partition coalescing, skew-join splitting and broadcast
@@ -32,38 +32,51 @@ RECOMMENDED_CONF = {
 }
 
 
-def create_session(master: str | None = None, app_name: str = "orderlens",
-                   conf: dict[str, str] | None = None) -> SparkSession:
+def create_session(master: str | None = None, app_name: str = "orderlens", conf: dict[str, str] | None = None,
+                   checkpoint_dir: str | None = None) -> SparkSession:
     """Build (or reuse) a session with the recommended settings.
 
     ``master`` is left to the launcher (spark-submit) when None. Extra
-    ``conf`` entries override the defaults.
+    ``conf`` entries override the defaults. ``checkpoint_dir`` is the scratch
+    folder that all executors share; a cluster needs one, here or in the
+    launcher's ``spark.checkpoint.dir``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    spark = builder.getOrCreate()
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():  # a session that ran already
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared scratch root: ``spark.checkpoint.dir`` when set.
 
-    When the session names no checkpoint folder (local runs and tests), a new
-    local folder is created once and registered as the checkpoint directory,
-    so later calls and ``DataFrame.checkpoint()`` agree on it.
+    When neither the session nor its context names a checkpoint folder, a local
+    session gets a new local folder, once. A cluster stops with an error: its
+    executors could not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="orderlens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share, "
+                             "or pass checkpoint_dir to create_session")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep it in the shared scratch folder, cut from its lineage."""
+    work_root(frame.sparkSession)
+    return frame.checkpoint()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
