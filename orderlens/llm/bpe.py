@@ -32,7 +32,8 @@ BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 CHUNK_CHARS = 1 << 20
 SLOTS = 1 << 20
-MOST_ENTRIES = 1 << 21
+MOST_ENTRIES = 1 << 20
+BATCH_ROWS = 512
 
 
 @lru_cache(maxsize=1)
@@ -51,20 +52,34 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=2)
+def token_bytes(spec: str) -> list[bytes]:
+    """The bytes of each token id of a tokenizer file."""
+    spec = json.loads(spec)
+    letters, vocab = byte_letters(), spec["model"]["vocab"]
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    found = [b""] * (1 + max([*vocab.values(), *special.values()]))
+    for token, i in vocab.items():
+        if token not in special:
+            found[i] = bytes(letters[c] for c in token)
+    for token, i in special.items():
+        found[i] = token.encode()
+    return found
+
+
+def decode_ids(ids: list[int], bytes_of: list[bytes]) -> str:
+    """The text of ids; bytes that aren't valid UTF-8 become U+FFFD."""
+    return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class BytePairTokenizer:
-    """Encoder and decoder for the text of a byte-level BPE tokenizer file (JSON)."""
+    """Encoder for the text of a byte-level BPE tokenizer file (JSON)."""
 
     def __init__(self, spec: str) -> None:
+        self.bytes_of = token_bytes(spec)
         spec = json.loads(spec)
-        letters = byte_letters()
         vocab = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.bytes_of = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
-        for token, i in vocab.items():
-            if token not in self.special:
-                self.bytes_of[i] = bytes(letters[c] for c in token)
-        for token, i in self.special.items():
-            self.bytes_of[i] = token.encode()
         # What two tokens merge into, by rank; and the two halves each token is made of.
         self.rank_of_pair: dict[tuple[int, int], int] = {}
         self.rank, self.halves = [-1] * len(self.bytes_of), [(-1, -1)] * len(self.bytes_of)
@@ -211,10 +226,6 @@ class BytePairTokenizer:
             self.key_bytes[taken], self.key_entry[taken] = length[source], entry[source]
         return entry
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids; bytes that aren't valid UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def _parts(text: str) -> Iterator[str]:
     """Cuts a very long text before blanks, where a piece always begins."""
@@ -284,7 +295,7 @@ def encode(texts: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(spec.value)
-        for batch in batches:
+        for batch in (b.slice(n, BATCH_ROWS) for b in batches for n in range(0, b.num_rows, BATCH_ROWS)):
             found, counts = tokenizer.encode([t or "" for t in batch.column(text).to_pylist()])
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.view(np.int32)))
@@ -301,7 +312,7 @@ def decode(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", text: str =
 
     @F.arrow_udf("string")
     def run(column: pa.Array) -> pa.Array:
-        tokenizer = load(spec.value)
-        return pa.array([tokenizer.decode(one.as_py() or []) for one in column], pa.string())
+        bytes_of = token_bytes(spec.value)
+        return pa.array((decode_ids(one.as_py() or [], bytes_of) for one in column), pa.string())
 
     return tokens.withColumn(text, run(F.col(ids)))

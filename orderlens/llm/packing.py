@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from orderlens.llm import bpe
 
 BLOCK_TOKENS = 1 << 20
-BATCH_ROWS = 512
 SENTENCE_ENDS = tuple(".!?\n…。！？")
 
 
@@ -56,7 +55,7 @@ def choose_cuts(positions: list[int], penalties: list[float], length: int) -> li
 @lru_cache(maxsize=2)
 def _ends_sentence(spec: str) -> np.ndarray:
     """For each token id, whether a sentence may end after it."""
-    texts = (b.decode("utf-8", "replace").rstrip(" \"')]") for b in bpe.load(spec).bytes_of)
+    texts = (b.decode("utf-8", "replace").rstrip(" \"')]") for b in bpe.token_bytes(spec))
     return np.array([t.endswith(SENTENCE_ENDS) for t in texts])
 
 
@@ -152,8 +151,8 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048, end_id:
 
         for batch in batches:
             arrow_key = batch.column(0).type
-            for n in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(n, BATCH_ROWS)
+            for n in range(0, batch.num_rows, bpe.BATCH_ROWS):
+                part = batch.slice(n, bpe.BATCH_ROWS)
                 ids, counts = tokenizer.encode([t or "" for t in part.column(1).to_pylist()])
                 packer.add(part.column(0).to_pylist(), np.insert(ids, np.cumsum(counts), end_id), counts + 1)
                 yield from map(rows, packer.take())
