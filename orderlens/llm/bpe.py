@@ -13,6 +13,7 @@ word costs one array lookup.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import unicodedata
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 BLANK, LETTER, NUMBER, SYMBOL, BREAK = range(5)
 BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 SLOTS = 1 << 20
 MOST_ENTRIES = 1 << 20
 BATCH_ROWS = 512
@@ -285,25 +286,29 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
-def encode(texts: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(texts: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of a text column as an array column.
 
-    A null text has no ids, like an empty one. A column that already has the
-    name of ``ids`` is replaced. Texts are encoded whole, at any length.
+    With ``decoded``, a column of that name gets the text that the ids decode to,
+    in the same pass over the data. A null text has no ids, like an empty one.
+    Columns that already have the new names are replaced. Texts are encoded
+    whole, at any length.
     """
     spec = texts.sparkSession.sparkContext.broadcast(read_spec(tokenizer_file))
+    new = [T.StructField(ids, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(spec.value)
+        tokenizer, bytes_of = load(spec.value), token_bytes(spec.value)
         for batch in (b.slice(n, BATCH_ROWS) for b in batches for n in range(0, b.num_rows, BATCH_ROWS)):
             found, counts = tokenizer.encode([t or "" for t in batch.column(text).to_pylist()])
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.view(np.int32)))
-            kept = [n for n in batch.schema.names if n != ids]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), column], [*kept, ids])
-
-    fields = [f for f in texts.schema.fields if f.name != ids]
-    return texts.mapInArrow(run, T.StructType([*fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            columns = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.view(np.int32)))]
+            if decoded:
+                columns.append(pa.array((decode_ids(found[a:b].tolist(), bytes_of) for a, b in itertools.pairwise(ends.tolist())), pa.string()))
+            kept = [n for n in batch.schema.names if n not in (ids, decoded)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *columns], [*kept, *(f.name for f in new)])
+
+    return texts.mapInArrow(run, T.StructType([*(f for f in texts.schema.fields if f.name not in (ids, decoded)), *new]))
 
 
 def decode(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

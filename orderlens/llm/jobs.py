@@ -76,9 +76,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of each document and the text they decode to, as SHA-256 digests."""
-    ids = bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file()).drop("text")
-    decoded = bpe.decode(ids, tokenizer_file())
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+    encoded = bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file(), decoded="decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
