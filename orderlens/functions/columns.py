@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,11 +26,12 @@ def month_of(ts: Column | str) -> Column:
 def floor_days(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed 24-hour periods from ``start`` to ``end``, floored.
 
-    Exact integer arithmetic on the microsecond difference: 23 hours is 0,
-    minus one hour is -1. NULL when either end is NULL.
+    Exact interval arithmetic, untouched by the session's time zone: 23 hours
+    is 0, minus one hour is -1. NULL when either end is NULL.
     """
-    micros = F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
-    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    elapsed = col_of(end) - col_of(start)
+    days = F.extract(F.lit("DAY"), elapsed)  # rounded towards zero
+    return (days - F.when(elapsed < F.make_dt_interval(days), 1).otherwise(0)).cast("bigint")
 
 
 def item_revenue(price: Column | str = "price", freight: Column | str = "freight_value") -> Column:

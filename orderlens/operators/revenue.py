@@ -17,9 +17,7 @@ one per line. Distinct-order counts use Spark's two-level distinct plan,
 which shuffles on (key, order_id) first and so spreads a hot key over many
 tasks. Dimension joins are left to the size-checked planner (a small side is
 broadcast, a large one sort-merge joined with AQE splitting skewed
-partitions), except where a report must join at order grain on a skewed key:
-there the hot keys' rows are joined by a bounded broadcast
-(:mod:`orderlens.operators.joins`).
+partitions).
 Top-k results use ``orderBy().limit()``, which plans as a per-partition top-k
 merge (TakeOrderedAndProject) rather than a full sort.
 """
@@ -33,7 +31,6 @@ from orderlens.functions.columns import (
     as_double, item_revenue, mask_id, month_of, product_label, round_ratio, share_label,
 )
 from orderlens.functions.frames import sort_bounded
-from orderlens.operators.joins import join_dimension
 from orderlens.operators.orders import ORDERS_TRANSFORMED_SQL
 
 
@@ -101,13 +98,10 @@ def category_monthly_revenue(items: DataFrame, products_dim: DataFrame, ot: Data
     per_order_product = line_revenue_by(items, "order_id", "product_id")
     months = ot.select("order_id", month_of("order_purchase_timestamp").alias("month"))
     dim = products_dim.select("product_id", F.col("product_category_name_english").alias("category"))
-    # Lines of a very frequent product must not meet their category in one task.
-    dated = join_dimension(per_order_product.join(months, "order_id", "left"), dim, "product_id",
-                           key_source=items)
+    dated = per_order_product.join(months, "order_id", "left").join(dim, "product_id")
     return (dated.groupBy("category", "month")
             .agg(as_double(F.sum("_rev")).alias("item_revenue"),
-                 F.count_distinct("order_id").alias("orders"))
-            .orderBy(F.col("category").asc_nulls_first(), F.col("month").asc_nulls_first()))
+                 F.count_distinct("order_id").alias("orders")))
 
 
 # --------------------------------------------------------------------------
@@ -143,8 +137,7 @@ def seller_monthly_revenue(items: DataFrame, ot: DataFrame) -> DataFrame:
     return (dated.groupBy("seller_id", "month")
             .agg(F.sum("_lines").cast("bigint").alias("lines"),
                  F.count(F.lit(1)).alias("orders"),
-                 as_double(F.sum("_rev")).alias("item_revenue"))
-            .orderBy(F.col("seller_id").asc_nulls_first(), F.col("month").asc_nulls_first()))
+                 as_double(F.sum("_rev")).alias("item_revenue")))
 
 
 def seller_state_flows(items: DataFrame, sellers: DataFrame, ot: DataFrame,
@@ -152,21 +145,20 @@ def seller_state_flows(items: DataFrame, sellers: DataFrame, ot: DataFrame,
     """Lines, distinct orders and item revenue from each seller state to each customer state.
 
     Unknown sellers, orders, customer ids or customers give a NULL state;
-    repeated customer rows count once.
+    repeated customer rows count once. Lines are summed per order and seller
+    state, then per customer: an order has one customer, so counts of orders add
+    up, and a very busy customer is one row for each seller state when states join.
     """
     per_order_seller = line_revenue_by(items, "order_id", "seller_id", line_count=True)
+    per_order = (per_order_seller.join(sellers.select("seller_id", "seller_state").distinct(), "seller_id", "left")
+                 .groupBy("order_id", "seller_state").agg(F.sum("_lines").alias("_lines"), F.sum("_rev").alias("_rev")))
+    per_customer = (per_order.join(ot.select("order_id", "customer_id"), "order_id", "left")
+                    .groupBy("customer_id", "seller_state")
+                    .agg(F.sum("_lines").alias("_lines"), F.count(F.lit(1)).alias("_orders"), F.sum("_rev").alias("_rev")))
     states = customers.select("customer_id", "customer_state").distinct()
-    buyer = (ot.select("order_id", "customer_id").join(states, "customer_id", "left")
-             .select("order_id", "customer_state"))
-    seller_states = sellers.select("seller_id", "seller_state").distinct()
-    # Lines of a very large seller must not meet its state in one task.
-    flows = join_dimension(per_order_seller.join(buyer, "order_id", "left"), seller_states,
-                           "seller_id", "left", key_source=items)
-    return (flows.groupBy("seller_state", "customer_state")
-            .agg(F.sum("_lines").cast("bigint").alias("lines"),
-                 F.count_distinct("order_id").alias("orders"),
-                 as_double(F.sum("_rev")).alias("item_revenue"))
-            .orderBy(F.col("seller_state").asc_nulls_first(), F.col("customer_state").asc_nulls_first()))
+    return (per_customer.join(states, "customer_id", "left").groupBy("seller_state", "customer_state")
+            .agg(F.sum("_lines").cast("bigint").alias("lines"), F.sum("_orders").cast("bigint").alias("orders"),
+                 as_double(F.sum("_rev")).alias("item_revenue")))
 
 
 # --------------------------------------------------------------------------
@@ -202,6 +194,16 @@ def purchase_date_range(start, end):
     return (ts >= lo) & (ts < hi)
 
 
+def orders_in_range(orders: DataFrame, items: DataFrame, start, end) -> tuple[DataFrame, DataFrame]:
+    """All rows of the orders with any purchase time in the date range, and their lines.
+
+    The range filter reaches the scan. Other versions of these orders stay, so
+    that the current row can still be chosen; it may lie outside the range.
+    """
+    ids = orders.filter(purchase_date_range(start, end)).select("order_id").distinct()
+    return orders.join(ids, "order_id", "left_semi"), items.join(ids, "order_id", "left_semi")
+
+
 def monthly_item_revenue(ot: DataFrame, items: DataFrame, start=None, end=None) -> DataFrame:
     """Item revenue per purchase month for the trend panel.
 
@@ -335,27 +337,6 @@ def _with_ot(body: str) -> str:
     return f"WITH orders_transformed AS ({ORDERS_TRANSFORMED_SQL}),\n{_PRODUCTS_DIM}\n{body}"
 
 
-REVENUE_BY_CATEGORY_SQL = f"""WITH {_PRODUCTS_DIM}
-SELECT p.product_category_name_english AS category,
-       CAST(SUM(oi.price + oi.freight_value) AS DOUBLE) AS total_revenue
-FROM order_lines oi JOIN products_dim p ON oi.product_id = p.product_id
-GROUP BY 1 ORDER BY SUM(oi.price + oi.freight_value) DESC NULLS LAST, category NULLS FIRST LIMIT 20"""
-
-TOP_PRODUCTS_SQL = f"""WITH {_PRODUCTS_DIM}
-SELECT oi.product_id, p.product_category_name_english AS category,
-       CAST(SUM(oi.price + oi.freight_value) AS DOUBLE) AS total_revenue,
-       COUNT(DISTINCT oi.order_id) AS num_orders
-FROM order_lines oi JOIN products_dim p ON oi.product_id = p.product_id
-GROUP BY 1, 2
-ORDER BY SUM(oi.price + oi.freight_value) DESC NULLS LAST, product_id NULLS FIRST, category NULLS FIRST
-LIMIT 10"""
-
-PRODUCT_LEADERBOARD_SQL = f"""
-SELECT '***' || right(product_id, 4) || ' - ' || COALESCE(category, 'None') AS product,
-       num_orders AS orders, total_revenue AS revenue
-FROM ({TOP_PRODUCTS_SQL})
-ORDER BY total_revenue DESC NULLS LAST, product_id NULLS FIRST, category NULLS FIRST"""
-
 CATEGORY_MONTHLY_REVENUE_SQL = _with_ot("""
 SELECT p.product_category_name_english AS category,
        strftime(o.order_purchase_timestamp, '%Y-%m') AS month,

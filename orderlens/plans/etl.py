@@ -15,6 +15,7 @@ written from the stored Parquet copy, not recomputed from the raw inputs.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ from orderlens.operators import quality
 from orderlens.plans.concurrent import DEFAULT_PARALLEL_JOBS, run_all
 from orderlens.schemas import FEATURE_COLUMNS, ORDERS, RAW_TABLES, SPEC_BY_STORED
 from orderlens.session import fresh_dir
-from orderlens.sources.csv import MissingExportError, read_csv_table, write_csv
-from orderlens.sources.raw import MarketData, load_raw_dataset, raw_dataset_summary
-from orderlens.sources.warehouse import Warehouse, path_exists
+from orderlens.sources.csv import PANDAS_MISSING_TOKENS, MissingExportError, read_csv_table, write_csv
+from orderlens.sources.raw import MarketData, load_raw_dataset, raw_dataset_summary, raw_path
+from orderlens.sources.warehouse import PARTITION_COLUMNS, Warehouse, path_exists
 
 log = logging.getLogger("orderlens.etl")
 
@@ -60,7 +61,7 @@ def _warn_undelivered(data: MarketData) -> int:
     row = quality.undelivered_orders(data.orders).first()
     count = int(row["undelivered"]) if row else 0
     if count > 0:
-        log.warning("There are %d undelivered orders", count)
+        log.warning("%d order rows have no customer delivery time", count)
     return count
 
 
@@ -91,9 +92,40 @@ def etl_run(spark: SparkSession, raw_root: str, warehouse_root: str | None = Non
     tasks = {name: load(name) for name in names}
     tasks["undelivered warning"] = lambda: _warn_undelivered(data)
     run_all(tasks, max_parallel)
+    # The per-order table is made from these two and would otherwise keep earlier rows.
+    if wh.has("orders_transformed") and {"orders_fact", "payments_fact"} & set(names):
+        build_orders_transformed(spark, warehouse_root)
     return wh.row_counts(names)
 
 
+def column_fill(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """``table_name, column_name, row_count, non_null`` for each column of the stored star schema."""
+    wh = Warehouse(spark, warehouse_root)
+    parts = []
+    for name in STAR_TABLES:
+        stored = wh.read(name)
+        filled = stored.agg(F.count(F.lit(1)).alias("row_count"), *(F.count(F.col(c)).alias(f"n{n}") for n, c in enumerate(stored.columns)))
+        columns = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"n{n}").alias("non_null")) for n, c in enumerate(stored.columns))))
+        parts.append(filled.select(F.lit(name).alias("table_name"), "row_count", columns.alias("c")).select("table_name", "c.column_name", "row_count", "c.non_null"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def csv_warehouse_load(spark: SparkSession, csv_files: dict[str, str], warehouse_root: str) -> DataFrame:
+    """Load the warehouse from headed CSV files; ``csv_files`` maps each raw table to its file or folder.
+
+    The files are read and checked in full first, so an absent file, a missing
+    column or a malformed value stops the job before the warehouse changes.
+    Returns how full each stored column is.
+    """
+    staging = fresh_dir(spark, "csv-tables")
+    frames = {spec.raw: read_csv_table(spark, csv_files[spec.raw], spec.schema, multi_line=True, na_tokens=PANDAS_MISSING_TOKENS)
+              for spec in RAW_TABLES}
+    for name, frame in frames.items():
+        frame.write.parquet(raw_path(staging, name))
+    etl_run(spark, staging, warehouse_root)
+    return column_fill(spark, warehouse_root)
+
+
 def build_orders_transformed(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Build the per-order table from the stored facts and store it as ``orders_transformed``."""
     wh = Warehouse(spark, warehouse_root)
@@ -156,7 +188,7 @@ def csv_reload(spark: SparkSession, exports_root: str, warehouse_root: str) -> D
     for name, (path, _) in sources.items():
         if not path_exists(spark, path):
             raise MissingExportError(f"{name} export not found at {path}")
-    frames = {name: read_csv_table(spark, path, schema) for name, (path, schema) in sources.items()}
+    frames = {name: read_csv_table(spark, path, schema, multi_line=True) for name, (path, schema) in sources.items()}
     wh = Warehouse(spark, warehouse_root)
     for name, df in frames.items():
         wh.write(name, df)
@@ -164,11 +196,12 @@ def csv_reload(spark: SparkSession, exports_root: str, warehouse_root: str) -> D
 
 
 def orders_fact_by_month(spark: SparkSession, raw_root: str, warehouse_root: str | None = None,
-                         table: str = "orders_fact_by_month") -> DataFrame:
+                         table: str = "orders_fact") -> DataFrame:
     """Store ``orders_fact`` partitioned by purchase month (``order_month=yyyy-MM``).
 
     Date-range reports that filter on the month read only the matching
-    folders. Rows with no purchase time land in one separate partition.
+    folders (``Warehouse.read`` with ``partition_columns``). Rows with no purchase
+    time land in one separate partition.
     Returns ``month, row_count`` per partition of the stored table.
     """
     warehouse_root = warehouse_root or fresh_dir(spark, "warehouse")
@@ -176,6 +209,8 @@ def orders_fact_by_month(spark: SparkSession, raw_root: str, warehouse_root: str
     # No shuffle by month: a busy month would land in one task. Each task
     # sorts its own rows by month and writes one file per month it holds.
     dated = fact.withColumn("order_month", month_of("order_purchase_timestamp"))
-    stored = Warehouse(spark, warehouse_root).write(table, dated, partition_by=["order_month"])
+    wh = Warehouse(spark, warehouse_root)
+    wh.write(table, dated, partition_by=PARTITION_COLUMNS)
+    stored = wh.read(table, partition_columns=True)
     return (stored.groupBy(F.col("order_month").alias("month")).agg(F.count(F.lit(1)).alias("row_count"))
             .transform(sort_bounded, F.col("month").asc_nulls_first()))

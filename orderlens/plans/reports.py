@@ -174,17 +174,28 @@ FROM orders_transformed
 """
 
 
+# Item revenue by purchase month between two dates, both included.
+MONTHLY_REVENUE_REPORT_SQL = """
+SELECT date_format(CAST(o.order_purchase_timestamp AS DATE), 'yyyy-MM') AS month,
+       CAST(round(sum(l.price + l.freight_value), 2) AS DOUBLE) AS total_revenue
+FROM orders_transformed o JOIN order_items_fact l ON l.order_id = o.order_id
+WHERE CAST(o.order_purchase_timestamp AS DATE) BETWEEN :start AND :end
+GROUP BY 1
+"""
+
+
 def sql_report_export(spark: SparkSession, warehouse_root: str, sql: str = CONVERSION_FUNNEL_REPORT_SQL,
-                      name: str = "conversion_funnel", reports_root: str | None = None) -> DataFrame:
+                      name: str = "conversion_funnel", reports_root: str | None = None, args: dict | None = None) -> DataFrame:
     """Run Spark SQL over the stored tables, save it as a headed CSV named ``name``, return its rows.
 
     Every published warehouse table is registered under its stored name
-    first, with the per-order table built when absent.
+    first, with the per-order table built when absent. ``args`` has a value for
+    each named parameter (``:start``) of the query; values are never read as SQL.
     """
     reports_root = reports_root or f"{warehouse_root}/_reports"
     wh = Warehouse(spark, warehouse_root)
     ensure_orders_transformed(spark, warehouse_root)
     wh.register(*[n for n in STAR_TABLES if wh.has(n)])
-    result = spark.sql(sql)
+    result = spark.sql(sql, args or {})
     write_csv(result, f"{reports_root}/{name}")
     return result

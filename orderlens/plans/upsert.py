@@ -54,14 +54,14 @@ class OrderStateTable:
         rows = conform(batch, ORDERS, "order batch").select(*ORDER_COLUMNS)
         return self.changes.write(current_orders(rows).select(*ORDER_COLUMNS), version)
 
-    def _live_parts(self) -> tuple[int | None, list[int]]:
-        base = self.base.latest_before()
-        newer = [v for v in self.changes.versions() if base is None or v > base]
+    def _live_parts(self, before: int | None = None) -> tuple[int | None, list[int]]:
+        base = self.base.latest_before(before)
+        newer = [v for v in self.changes.versions() if (base is None or v > base) and (before is None or v < before)]
         return base, newer
 
-    def read(self) -> DataFrame:
-        """The current table: one row per order id."""
-        base, newer = self._live_parts()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current table, or as it was before a version: one row per order id."""
+        base, newer = self._live_parts(before)
         paths = [f"{self.changes.root}/version={v}" for v in newer]
         if base is not None:
             paths.append(f"{self.base.root}/version={base}")

@@ -217,7 +217,9 @@ def monthly_item_revenue(spark: SparkSession, root: str, start: date | None = No
 def monthly_item_revenue_range(spark: SparkSession, root: str, start: date = date(2022, 3, 1),
                                end: date = date(2022, 3, 31)) -> DataFrame:
     """The revenue trend restricted to an inclusive purchase-date range."""
-    return monthly_item_revenue(spark, root, start, end)
+    data = _data(spark, root)
+    in_range, items = revenue.orders_in_range(data.orders, data.order_items, start, end)
+    return revenue.monthly_item_revenue(orders.current_orders(in_range), items, start, end)
 
 
 def monthly_state_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -409,6 +411,14 @@ def sql_report_export(spark: SparkSession, root: str, warehouse_root: str | None
     return reports.sql_report_export(spark, warehouse_root, sql or reports.CONVERSION_FUNNEL_REPORT_SQL, name)
 
 
+def sql_report_parameters(spark: SparkSession, root: str, warehouse_root: str | None = None, sql: str = reports.MONTHLY_REVENUE_REPORT_SQL,
+                          name: str = "monthly_revenue", args: dict | None = None) -> DataFrame:
+    """Load, then run a Spark SQL report with named parameters; by default monthly revenue in 2022."""
+    warehouse_root = _loaded_warehouse(spark, root, warehouse_root)
+    args = {"start": date(2022, 1, 1), "end": date(2022, 12, 31)} if args is None else args
+    return reports.sql_report_export(spark, warehouse_root, sql, name, args=args)
+
+
 def csv_reload(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Load (which writes the CSV exports), then reload the orders and customers exports."""
     warehouse_root = _loaded_warehouse(spark, root, warehouse_root)

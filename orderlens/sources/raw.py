@@ -9,8 +9,6 @@ is absent or lacks a declared column fails with an error naming it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,33 +39,12 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
                        for name in df.columns])
 
 
-# File schemas already read, keyed by table path and a digest of its file list.
-_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def file_schema(spark: SparkSession, path: str, declared: T.StructType) -> T.StructType:
-    """The schema stored in a Parquet table's files, read once per set of files.
-
-    Listing the files under a declared schema is cheap; reading the schema
-    from the file footers is not, and reports read the same tables again and
-    again. The footer schema is therefore cached under the exact list of
-    files: a table whose files change is read afresh.
-    """
-    files = sorted(spark.read.schema(declared).parquet(path).inputFiles())
-    key = (path, hashlib.sha256("\n".join(files).encode()).hexdigest())
-    schema = _FILE_SCHEMAS.get(key)
-    if schema is None:
-        schema = spark.read.parquet(path).schema
-        _FILE_SCHEMAS[key] = schema
-    return schema
-
-
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table by its raw name (e.g. ``market_orders``)."""
     spec = SPEC_BY_RAW[name]
     path = raw_path(root, name)
     try:
-        df = spark.read.schema(file_schema(spark, path, spec.schema)).parquet(path)
+        df = spark.read.parquet(path)
     except AnalysisException as exc:
         raise MissingTableError(f"table {name} is absent under {root}") from exc
     return conform(df, spec.schema, name)

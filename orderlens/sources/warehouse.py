@@ -29,6 +29,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+PARTITION_COLUMNS = ["order_month"]
+
+
 class Warehouse:
     """Parquet tables under ``root``, replaced whole and published on commit."""
 
@@ -51,11 +54,16 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
-        """The published table ``name``, registered as a view of that name."""
+    def read(self, name: str, partition_columns: bool = False) -> DataFrame:
+        """The published table ``name``, registered as a view of that name.
+
+        Columns that only split the stored files into folders are left out,
+        unless ``partition_columns`` asks for them, to read a few folders only.
+        """
         if not self.has(name):
             raise TableNotPublishedError(f"table {name} has no completed write under {self.root}")
         df = self.spark.read.parquet(self.path(name))
+        df = df if partition_columns else df.drop(*PARTITION_COLUMNS)
         df.createOrReplaceTempView(name)
         return df
 

@@ -11,13 +11,11 @@ overwrites instead of double counting.
 
 * Payment totals are a plain streaming aggregation: the state store keeps one
   running (count, sum) per payment type, since every payment row counts.
-* The order jobs count each order on its *current* row, which a later
-  version can replace. They share one stateful step
-  (:mod:`orderlens.streaming.order_state`) that emits only the changes of
-  current rows, as signed pairs. The current-state table merges the new rows
-  as one change version per epoch; the monthly and daily counts apply the
-  signed deltas to small snapshot tables. The work per micro-batch follows the batch, not
-  the table.
+* The current-state table takes the best row per order of each micro-batch as
+  one change version; reading it takes the greatest row per order, so the
+  stream itself needs no state.
+* The monthly and daily counts look up the rows that a micro-batch replaces in
+  such a table, and apply the difference to small snapshot tables.
 """
 
 from __future__ import annotations
@@ -30,11 +28,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.columns import as_double, month_of
-from orderlens.operators.orders import order_features
+from orderlens.operators.orders import current_orders, order_features
 from orderlens.schemas import ORDERS, PAYMENTS
 from orderlens.sources.snapshots import SnapshotTable
-from orderlens.plans.upsert import OrderStateTable
-from orderlens.streaming.order_state import current_row_changes
+from orderlens.plans.upsert import ORDER_COLUMNS, OrderStateTable
 
 ChangeSink = Callable[[DataFrame, int], None]
 
@@ -53,22 +50,35 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
     return writer.start()
 
 
+def current_row_changes(table: OrderStateTable, batch: DataFrame, epoch_id: int) -> DataFrame:
+    """What a micro-batch changes in the current orders: new rows with ``sign`` 1, replaced ones with -1."""
+    before = table.read(before=epoch_id).join(batch.select("order_id").distinct(), "order_id", "left_semi").select(*ORDER_COLUMNS)
+    after = current_orders(before.unionByName(batch.select(*ORDER_COLUMNS)))
+    return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+
+
 def start_current_row_stream(spark: SparkSession, feed: str, checkpoint: str, sinks: list[ChangeSink],
-                             max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Track each order's current row over the feed and hand every micro-batch's
-    signed changes to ``sinks(changes, epoch_id)``."""
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+                             compact_every: int = 50) -> StreamingQuery:
+    """Hand every micro-batch's changes of current order rows to ``sinks(changes, epoch_id)``.
+
+    The current rows are kept beside the checkpoint. An epoch that runs again
+    compares with the rows before it, so its changes are the same.
+    """
+    table = OrderStateTable(spark, f"{checkpoint}-orders")
 
-    def dispatch(changes: DataFrame, epoch_id: int) -> None:
-        changes = changes.persist()
+    def dispatch(batch: DataFrame, epoch_id: int) -> None:
+        changes = current_row_changes(table, batch, epoch_id).persist()
         try:
             for sink in sinks:
                 sink(changes, epoch_id)
+            table.merge(changes.filter("sign = 1").drop("sign"), version=epoch_id)
         finally:
             changes.unpersist()
+        if (epoch_id + 1) % compact_every == 0:
+            table.compact()
 
-    changes = current_row_changes(read_feed(spark, feed, ORDERS, max_files_per_trigger))
-    return _start(changes.writeStream.foreachBatch(dispatch), checkpoint, available_now)
+    return _start(read_feed(spark, feed, ORDERS, max_files_per_trigger).writeStream.foreachBatch(dispatch), checkpoint, available_now)
 
 
 def apply_deltas(output: SnapshotTable, deltas: DataFrame, keys: list[str], measures: list[str],
@@ -87,21 +97,20 @@ def start_order_state(spark: SparkSession, feed: str, work_root: str, max_files_
                       compact_every: int | None = 50) -> tuple[StreamingQuery, OrderStateTable]:
     """Maintain the current-state orders table (one row per order id) from the feed.
 
-    Each epoch's new current rows are merged as that epoch's version, so a
+    Each epoch's rows are merged as that epoch's version, so a
     replayed epoch rewrites the same change folder. Every ``compact_every``
     epochs the change versions are folded into a new base snapshot, which
     keeps reads from growing with the number of epochs.
     """
     table = OrderStateTable(spark, f"{work_root}/state")
 
-    def sink(changes: DataFrame, epoch_id: int) -> None:
-        table.merge(changes.filter(F.col("sign") == 1).drop("sign"), version=epoch_id)
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        table.merge(batch, version=epoch_id)
         if compact_every and (epoch_id + 1) % compact_every == 0:
             table.compact()
 
-    query = start_current_row_stream(spark, feed, f"{work_root}/checkpoint", [sink],
-                                     max_files_per_trigger, available_now)
-    return query, table
+    rows = read_feed(spark, feed, ORDERS, max_files_per_trigger)
+    return _start(rows.writeStream.foreachBatch(merge), f"{work_root}/checkpoint", available_now), table
 
 
 # -- monthly placed and delivered orders ----------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import plan_text
+from comparing import plan_text
 from orderlens import run
 from orderlens.operators import orders, quality
 from orderlens.plans import etl, reports, validation
@@ -141,9 +141,9 @@ def test_products_dim_load_renames_translation(spark, sf0001):
 def test_orders_fact_by_month_reads_back_and_prunes(spark, sf0001):
     root = fresh_dir(spark, "warehouse-months")
     counts = etl.orders_fact_by_month(spark, sf0001, root).collect()
-    stored = Warehouse(spark, root).read("orders_fact_by_month")
+    stored = Warehouse(spark, root).read("orders_fact", partition_columns=True)
     fact = orders.order_features(MarketData(spark, sf0001).orders)
-    assert same(stored.drop("order_month"), fact)
+    assert same(Warehouse(spark, root).read("orders_fact"), fact)
     assert sum(r["row_count"] for r in counts) == fact.count()
     plan = plan_text(stored.filter(F.col("order_month") == "2022-03"))
     assert "PartitionFilters: [isnotnull(order_month" in plan

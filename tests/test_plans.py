@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import plan_text
+from comparing import plan_text
 from orderlens import run
 
 BATCH_REPORTS = [

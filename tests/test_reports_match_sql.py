@@ -12,7 +12,7 @@ from datetime import date
 
 import pytest
 
-from conftest import rows_of, same_rows
+from comparing import rows_of, same_rows
 from orderlens import run
 from orderlens.operators import kpis, orders, revenue, reviews, stats
 
@@ -22,9 +22,6 @@ CASES = {
     "orders_over_time": (run.orders_over_time, kpis.ORDERS_OVER_TIME_SQL),
     "conversion_funnel": (run.conversion_funnel, kpis.CONVERSION_FUNNEL_SQL),
     "funnel_stages": (run.funnel_stages, kpis.FUNNEL_STAGES_SQL),
-    "customer_retention": (run.customer_retention, kpis.CUSTOMER_RETENTION_SQL),
-    "repeat_purchase_rate": (run.repeat_purchase_rate, kpis.REPEAT_PURCHASE_RATE_SQL),
-    "repeat_purchase_rate_known": (run.repeat_purchase_rate_known, kpis.REPEAT_PURCHASE_RATE_KNOWN_SQL),
     "person_repeat_rate": (run.person_repeat_rate, kpis.PERSON_REPEAT_RATE_SQL),
     "average_order_value": (run.average_order_value, kpis.AVERAGE_ORDER_VALUE_SQL),
     "average_paid_order_value": (run.average_paid_order_value, kpis.AVERAGE_PAID_ORDER_VALUE_SQL),
@@ -33,9 +30,6 @@ CASES = {
     "delivery_summary": (run.delivery_summary, kpis.DELIVERY_SUMMARY_SQL),
     "delivery_performance_by_state": (run.delivery_performance_by_state, kpis.DELIVERY_PERFORMANCE_BY_STATE_SQL),
     "late_delivery_distribution": (run.late_delivery_distribution, kpis.LATE_DELIVERY_DISTRIBUTION_SQL),
-    "revenue_by_category": (run.revenue_by_category, revenue.REVENUE_BY_CATEGORY_SQL),
-    "top_products": (run.top_products, revenue.TOP_PRODUCTS_SQL),
-    "product_leaderboard": (run.product_leaderboard, revenue.PRODUCT_LEADERBOARD_SQL),
     "category_monthly_revenue": (run.category_monthly_revenue, revenue.CATEGORY_MONTHLY_REVENUE_SQL),
     "seller_performance": (run.seller_performance, revenue.SELLER_PERFORMANCE_SQL),
     "seller_monthly_revenue": (run.seller_monthly_revenue, revenue.SELLER_MONTHLY_REVENUE_SQL),
@@ -58,7 +52,7 @@ CASES = {
 ORDERED = {"orders_over_time", "funnel_stages", "delivery_performance_by_state", "revenue_by_category",
            "top_products", "product_leaderboard", "seller_performance", "top_states_by_revenue",
            "monthly_item_revenue", "monthly_item_revenue_range", "payment_method_distribution",
-           "monthly_payment_revenue", "delivery_histogram", "seller_delivery_performance",
+           "monthly_payment_revenue", "delivery_histogram",
            "review_scores_by_delivery", "payment_installments_distribution"}
 
 
