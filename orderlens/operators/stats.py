@@ -96,8 +96,9 @@ def _narrow(values: DataFrame, rank: int, distinct: int) -> tuple[DataFrame, int
                 if hi != math.inf:
                     keep = keep & (F.col("v") < F.lit(hi))
                 part = part.filter(keep)
-                # A round that cannot split the range any further ends the narrowing.
-                distinct = row["m"] if row["m"] < distinct else MEDIAN_FINAL_VALUES
+                if row["m"] >= distinct:
+                    raise ValueError(f"the {distinct} distinct values around rank {rank} cannot be split any further")
+                distinct = row["m"]
                 break
             below += row["w"]
     return part, below
@@ -107,19 +108,13 @@ def _values_at_ranks(values: DataFrame, ranks: list[int], distinct: int) -> list
     """The values holding the given 1-based ranks in the multiset of (v, w) counts.
 
     The remaining range (at most ``MEDIAN_FINAL_VALUES`` distinct values) is
-    ordered by a running sum inside one partition. When no narrowing is
-    needed, every rank is answered in the same pass.
+    ordered by a running sum inside one partition.
     """
     running = F.sum("w").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    groups = [list(dict.fromkeys(ranks))] if distinct <= MEDIAN_FINAL_VALUES else [[r] for r in dict.fromkeys(ranks)]
     found: dict[int, float] = {}
-    for group in groups:
-        part, below = _narrow(values, group[0], distinct)
-        row = (part.withColumn("_cum", running)
-               .agg(*[F.min(F.when(F.col("_cum") >= F.lit(r - below), F.col("v"))).alias(f"r{i}")
-                      for i, r in enumerate(group)]).first())
-        for i, r in enumerate(group):
-            found[r] = float(row[f"r{i}"])
+    for rank in dict.fromkeys(ranks):
+        part, below = _narrow(values, rank, distinct)
+        found[rank] = float(part.withColumn("_cum", running).filter(F.col("_cum") >= rank - below).agg(F.min("v")).first()[0])
     return [found[r] for r in ranks]
 
 
