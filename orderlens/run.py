@@ -16,7 +16,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import kpis, orders, quality, revenue, reviews, stats
+from orderlens.operators import cohorts, kpis, orders, quality, revenue, reviews, stats
 from orderlens.plans import etl, reports, validation
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
@@ -121,6 +121,12 @@ def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
     return kpis.delivery_summary(_ot(_data(spark, root)))
 
 
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new customers that come back in each later month."""
+    data = _data(spark, root)
+    return cohorts.customer_cohort_retention(orders.current_orders(data.orders), data.customers)
+
+
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders, mean delivery days and late share per customer state."""
     data = _data(spark, root)

@@ -14,9 +14,10 @@ import pytest
 
 from comparing import rows_of, same_rows
 from orderlens import run
-from orderlens.operators import kpis, orders, revenue, reviews, stats
+from orderlens.operators import cohorts, kpis, orders, revenue, reviews, stats
 
 CASES = {
+    "customer_cohort_retention": (run.customer_cohort_retention, cohorts.CUSTOMER_COHORT_RETENTION_SQL),
     "order_features": (run.order_features, orders.ORDER_FEATURES_SQL),
     "category_translation": (run.category_translation, orders.CATEGORY_TRANSLATION_SQL),
     "orders_over_time": (run.orders_over_time, kpis.ORDERS_OVER_TIME_SQL),
