@@ -34,6 +34,11 @@ def floor_days(start: Column | str, end: Column | str) -> Column:
     return (days - F.when(elapsed < F.make_dt_interval(days), 1).otherwise(0)).cast("bigint")
 
 
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Elapsed seconds from ``start`` to ``end``, fractions kept, whatever the session's time zone."""
+    return (col_of(end) - col_of(start)).cast("interval second").cast("decimal(18,6)").cast("double")
+
+
 def item_revenue(price: Column | str = "price", freight: Column | str = "freight_value") -> Column:
     """Revenue of one order line: price plus freight, NULL when either is NULL.
 

@@ -174,15 +174,10 @@ _FEATURES_SQL = """
        CASE WHEN order_delivered_customer_date > order_estimated_delivery_date THEN 1 ELSE 0 END
          AS late_delivery_flag"""
 
-ORDERS_FACT_SQL = f"SELECT *, {_FEATURES_SQL}\nFROM market_orders"
-
-ORDER_FEATURES_SQL = f"""
-SELECT order_id, customer_id, order_status, order_purchase_timestamp,
-       order_delivered_customer_date, order_estimated_delivery_date, {_FEATURES_SQL}
-FROM market_orders"""
+ORDER_FEATURES_SQL = f"SELECT *, {_FEATURES_SQL}\nFROM market_orders"
 
 CATEGORY_TRANSLATION_SQL = """
-SELECT p.product_id, p.product_category_name, c.product_category_name_english
+SELECT p.*, c.product_category_name_english
 FROM shop_products p
 LEFT JOIN category_names c ON p.product_category_name IS NOT DISTINCT FROM c.product_category_name
 """

@@ -45,6 +45,34 @@ def review_scores_by_delivery(ot: DataFrame, reviews: DataFrame, low_score: int
             .transform(sort_bounded, "delivery_status"))
 
 
+def review_complaint_words(reviews: DataFrame, low: int = 2) -> DataFrame:
+    """How many reviews hold each word, how many of those score ``low`` or less, and the lift of that share.
+
+    A word is a run of letters and accents in lower case, and counts once per
+    review. The lift is NULL when no review is low. Repeated reviews count once.
+    """
+    rated = reviews.select("review_id", "review_score", "review_comment_message").filter(
+        "review_score is not null and review_comment_message is not null").distinct()
+    is_low = F.col("review_score") <= low
+    total = rated.agg(F.count(F.lit(1)).alias("reviews"), F.count_if(is_low).alias("low")).first()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_comment_message"), F.lit(r"([\p{L}\p{M}]+)"), F.lit(1)))
+    found = rated.select(F.explode(words).alias("word"), is_low.cast("int").alias("low")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("low").alias("low_reviews"))
+    share = total.low / total.reviews if total.low else None
+    return found.withColumn("lift", F.col("low_reviews") / F.col("reviews") / F.lit(share).cast("double"))
+
+
+REVIEW_COMPLAINT_WORDS_SQL = r"""
+WITH rated AS (
+  SELECT DISTINCT review_id, review_score <= 2 AS low, review_score, review_comment_message AS message FROM order_reviews
+  WHERE review_score IS NOT NULL AND review_comment_message IS NOT NULL
+), words AS (
+  SELECT low, unnest(list_distinct(regexp_extract_all(lower(message), '[\p{L}\p{M}]+'))) AS word FROM rated
+)
+SELECT word, count(*) AS reviews, count(*) FILTER (low) AS low_reviews,
+       count(*) FILTER (low) / count(*) / nullif((SELECT avg(CAST(low AS INT)) FROM rated), 0) AS lift
+FROM words GROUP BY word"""
+
 REVIEW_SCORES_BY_DELIVERY_SQL = f"""
 WITH orders_transformed AS ({ORDERS_TRANSFORMED_SQL}),
 scored AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews WHERE review_score IS NOT NULL),

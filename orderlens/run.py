@@ -16,7 +16,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cohorts, kpis, orders, quality, revenue, reviews, stats
+from orderlens.operators import cohorts, kpis, orders, quality, revenue, reviews, shipping, shoppers, stats
 from orderlens.plans import etl, reports, validation
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
@@ -41,16 +41,12 @@ def _products_dim(data: MarketData) -> DataFrame:
 
 def order_features(spark: SparkSession, root: str) -> DataFrame:
     """Every order row with delivery days and the approved, delivered and late flags."""
-    return orders.order_features(_data(spark, root).orders).select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp",
-        "order_delivered_customer_date", "order_estimated_delivery_date",
-        "delivery_time_days", "approved_flag", "delivered_flag", "late_delivery_flag")
+    return orders.order_features(_data(spark, root).orders)
 
 
 def category_translation(spark: SparkSession, root: str) -> DataFrame:
     """Products with the English category name attached (the products dimension)."""
-    return _products_dim(_data(spark, root)).select(
-        "product_id", "product_category_name", "product_category_name_english")
+    return _products_dim(_data(spark, root))
 
 
 def orders_transformed_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +160,33 @@ def review_scores_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_scores_by_delivery(_ot(data), data.reviews)
 
 
+def review_complaint_words(spark: SparkSession, root: str, low: int = 2) -> DataFrame:
+    """Words of review messages, with how much they mark low scores."""
+    return reviews.review_complaint_words(_data(spark, root).reviews, low)
+
+
+def order_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median hours of approval, handover and transport per purchase month."""
+    return shipping.order_stage_times(orders.current_orders(_data(spark, root).orders))
+
+
+def delivery_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery days, late share and freight per 100 km between seller and customer."""
+    data = _data(spark, root)
+    return shipping.delivery_by_distance(data.order_items, _ot(data), data.customers, data.sellers, data.table("geo"))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every person scored by how recently, how often and for how much they bought."""
+    data = _data(spark, root)
+    return shoppers.customer_rfm_scores(_ot(data), data.customers)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of products bought in one order, with confidence and lift."""
+    return shoppers.products_bought_together(_data(spark, root).order_items)
+
+
 # -- revenue ---------------------------------------------------------------
 
 def revenue_by_category(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -373,8 +396,7 @@ def orders_transformed(spark: SparkSession, root: str, warehouse_root: str | Non
 def products_dim_load(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Replace ``products_dim`` with translated products (English name as
     ``product_category_name_translation``)."""
-    return etl.products_dim_load(spark, root, warehouse_root).select(
-        "product_id", "product_category_name", "product_category_name_translation")
+    return etl.products_dim_load(spark, root, warehouse_root)
 
 
 def orders_fact_by_month(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:

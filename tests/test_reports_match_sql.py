@@ -14,9 +14,14 @@ import pytest
 
 from comparing import rows_of, same_rows
 from orderlens import run
-from orderlens.operators import cohorts, kpis, orders, revenue, reviews, stats
+from orderlens.operators import cohorts, kpis, orders, revenue, reviews, shipping, shoppers, stats
 
 CASES = {
+    "review_complaint_words": (run.review_complaint_words, reviews.REVIEW_COMPLAINT_WORDS_SQL),
+    "order_stage_times": (run.order_stage_times, shipping.ORDER_STAGE_TIMES_SQL),
+    "delivery_by_distance": (run.delivery_by_distance, shipping.DELIVERY_BY_DISTANCE_SQL),
+    "customer_rfm_scores": (run.customer_rfm_scores, shoppers.CUSTOMER_RFM_SCORES_SQL),
+    "products_bought_together": (run.products_bought_together, shoppers.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_cohort_retention": (run.customer_cohort_retention, cohorts.CUSTOMER_COHORT_RETENTION_SQL),
     "order_features": (run.order_features, orders.ORDER_FEATURES_SQL),
     "category_translation": (run.category_translation, orders.CATEGORY_TRANSLATION_SQL),
