@@ -24,7 +24,10 @@ stopped or replayed merge never loses, doubles or half-publishes rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from orderlens.operators.orders import current_orders
 from orderlens.schemas import ORDERS
@@ -35,13 +38,18 @@ ORDER_COLUMNS = ORDERS.fieldNames()
 
 
 class OrderStateTable:
-    """One row per order id, merged batch by batch under the current-row rule."""
+    """One row per order id, merged batch by batch under the current-row rule.
+
+    ``current`` picks the row of each order from rows of ``schema``; it has to
+    give the same rows however they are split and however often they are merged.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = ORDERS, current: Callable[[DataFrame], DataFrame] = current_orders):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.changes = SnapshotTable(spark, f"{self.root}/changes", ORDERS)
-        self.base = SnapshotTable(spark, f"{self.root}/base", ORDERS)
+        self.schema, self.columns, self.current = schema, schema.fieldNames(), current
+        self.changes = SnapshotTable(spark, f"{self.root}/changes", schema)
+        self.base = SnapshotTable(spark, f"{self.root}/base", schema)
 
     def _next_version(self) -> int:
         known = self.changes.versions() + self.base.versions()
@@ -51,8 +59,8 @@ class OrderStateTable:
         """Merge ``batch`` as change ``version`` (default: the next one); return the version."""
         if version is None:
             version = self._next_version()
-        rows = conform(batch, ORDERS, "order batch").select(*ORDER_COLUMNS)
-        return self.changes.write(current_orders(rows).select(*ORDER_COLUMNS), version)
+        rows = conform(batch, self.schema, "order batch").select(*self.columns)
+        return self.changes.write(self.current(rows).select(*self.columns), version)
 
     def _live_parts(self, before: int | None = None) -> tuple[int | None, list[int]]:
         base = self.base.latest_before(before)
@@ -66,11 +74,11 @@ class OrderStateTable:
         if base is not None:
             paths.append(f"{self.base.root}/version={base}")
         if not paths:
-            return self.spark.createDataFrame([], ORDERS)
-        rows = self.spark.read.schema(ORDERS).parquet(*paths).select(*ORDER_COLUMNS)
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
         if base is not None and not newer:
             return rows
-        return current_orders(rows).select(*ORDER_COLUMNS)
+        return self.current(rows).select(*self.columns)
 
     def compact(self) -> int | None:
         """Fold every change into a new base snapshot; return its version (None if empty)."""

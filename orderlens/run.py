@@ -16,12 +16,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cohorts, kpis, orders, quality, revenue, reviews, shipping, shoppers, stats
-from orderlens.plans import etl, reports, validation
+from orderlens.operators import cohorts, history, kpis, orders, quality, revenue, reviews, shipping, shoppers, stats
+from orderlens.plans import cleaning, etl, reports, validation
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
 from orderlens.sources.warehouse import Warehouse
-from orderlens.sources.raw import MarketData, read_raw_table
+from orderlens.sources.raw import MarketData, read_order_feed, read_raw_table
 from orderlens.schemas import SPEC_BY_RAW
 
 
@@ -404,8 +404,18 @@ def orders_fact_by_month(spark: SparkSession, root: str, warehouse_root: str | N
     return etl.orders_fact_by_month(spark, root, warehouse_root)
 
 
-def _loaded_warehouse(spark: SparkSession, root: str, warehouse_root: str | None) -> str:
+def clean_warehouse_load(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load a cleaned star schema; rows read, left out by reason, and written per table."""
+    return cleaning.clean_warehouse_load(spark, _data(spark, root), warehouse_root or fresh_dir(spark, "warehouse"))
+
+
+def order_history(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build, store and return every state each order has had, with the time it was known from and to."""
+    warehouse = Warehouse(spark, warehouse_root or fresh_dir(spark, "warehouse"))
+    return warehouse.write("order_history", history.order_history(read_order_feed(spark, root)))
 
+
+def _loaded_warehouse(spark: SparkSession, root: str, warehouse_root: str | None) -> str:
     warehouse_root = warehouse_root or fresh_dir(spark, "warehouse")
     etl.etl_run(spark, root, warehouse_root)
     return warehouse_root

@@ -35,6 +35,8 @@ ORDERS = _struct(
     ("order_id", S), ("customer_id", S), ("order_status", S),
     *[(name, TS) for name in ORDER_TIMESTAMPS],
 )
+# The order feed: order rows in order of arrival, each with the time it arrived.
+ORDER_FEED = T.StructType([T.StructField("feed_id", T.LongType()), T.StructField("arrived_at", TS), *ORDERS.fields])
 CUSTOMERS = _struct(
     ("customer_id", S), ("customer_unique_id", S), ("customer_zip_code_prefix", I),
     ("customer_city", S), ("customer_state", S),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.schemas import RAW_TABLES, SPEC_BY_KEY, SPEC_BY_RAW, TableSpec
+from orderlens.schemas import ORDER_FEED, RAW_TABLES, SPEC_BY_KEY, SPEC_BY_RAW, TableSpec
 
 
 class MissingTableError(RuntimeError):
@@ -41,13 +41,21 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
 
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table by its raw name (e.g. ``market_orders``)."""
-    spec = SPEC_BY_RAW[name]
+    return _read(spark, root, name, SPEC_BY_RAW[name].schema)
+
+
+def read_order_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Read the order feed, ``order_feed``: order rows with their times of arrival."""
+    return _read(spark, root, "order_feed", ORDER_FEED)
+
+
+def _read(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     path = raw_path(root, name)
     try:
         df = spark.read.parquet(path)
     except AnalysisException as exc:
         raise MissingTableError(f"table {name} is absent under {root}") from exc
-    return conform(df, spec.schema, name)
+    return conform(df, schema, name)
 
 
 class MarketData:

@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.columns import as_double, month_of
+from orderlens.operators.history import latest_states
 from orderlens.operators.orders import current_orders, order_features
-from orderlens.schemas import ORDERS, PAYMENTS
+from orderlens.schemas import ORDER_FEED, ORDERS, PAYMENTS
 from orderlens.sources.snapshots import SnapshotTable
 from orderlens.plans.upsert import ORDER_COLUMNS, OrderStateTable
 
@@ -103,14 +104,32 @@ def start_order_state(spark: SparkSession, feed: str, work_root: str, max_files_
     keeps reads from growing with the number of epochs.
     """
     table = OrderStateTable(spark, f"{work_root}/state")
+    rows = read_feed(spark, feed, ORDERS, max_files_per_trigger)
+    return _merge_into(table, rows, f"{work_root}/checkpoint", available_now, compact_every), table
+
 
+def _merge_into(table: OrderStateTable, rows: DataFrame, checkpoint: str, available_now: bool, compact_every: int | None) -> StreamingQuery:
     def merge(batch: DataFrame, epoch_id: int) -> None:
         table.merge(batch, version=epoch_id)
         if compact_every and (epoch_id + 1) % compact_every == 0:
             table.compact()
 
-    rows = read_feed(spark, feed, ORDERS, max_files_per_trigger)
-    return _start(rows.writeStream.foreachBatch(merge), f"{work_root}/checkpoint", available_now), table
+    return _start(rows.writeStream.foreachBatch(merge), checkpoint, available_now)
+
+
+ARRIVED_STATE_SCHEMA = T.StructType([*ORDER_FEED.fields, T.StructField("last_arrival", T.TimestampNTZType())])
+
+
+def start_arrived_order_state(spark: SparkSession, feed: str, work_root: str, max_files_per_trigger: int | None = None,
+                              available_now: bool = True, compact_every: int | None = 50) -> tuple[StreamingQuery, OrderStateTable]:
+    """Maintain the latest state of each order from the feed with arrival times.
+
+    ``overdue_orders(table.read())`` lists the overdue orders at any moment. The
+    list is made when it is read, since every order's delay grows with time.
+    """
+    table = OrderStateTable(spark, f"{work_root}/state", ARRIVED_STATE_SCHEMA, latest_states)
+    rows = read_feed(spark, feed, ORDER_FEED, max_files_per_trigger).withColumn("last_arrival", F.col("arrived_at"))
+    return _merge_into(table, rows, f"{work_root}/checkpoint", available_now, compact_every), table
 
 
 # -- monthly placed and delivered orders ----------------------------------------
