@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 
 from orderlens.llm import ngrams
 
-SIZES = (4, 5)
+SIZES = (5, 6)
 LEAST_TEXTS = 3
-LEAST_RATIO = 0.5
+LEAST_RATIO = 2
 EPOCHS, RATE, DECAY = 6, 0.05, 1e-4
 
 
