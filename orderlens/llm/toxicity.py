@@ -2,18 +2,21 @@
 
 Each n-gram counts once for a text. Its value is the log ratio of how often
 toxic and other texts have it, and a logistic regression learns the weights of
-these values. The ratio keeps n-grams that say nothing from adding noise to a
-long text.
+these values. Only n-grams that clearly tell toxic texts apart are kept, each
+under a 64-bit hash, so that the many other n-grams of a long text add nothing.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.llm import ngrams
+from orderlens.session import checkpointed
 
 SIZES = (5, 6)
 LEAST_TEXTS = 3
@@ -21,24 +24,24 @@ LEAST_RATIO = 2
 EPOCHS, RATE, DECAY = 6, 0.05, 1e-4
 
 
-def log_count_ratios(buckets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """For each bucket, the log of its share of toxic texts over its share of others; 0 where it says little."""
-    counts = np.ones((2, 1 << ngrams.BUCKET_BITS))
-    for one, label in zip(buckets, toxic, strict=True):
-        counts[int(label), one] += 1
-    ratio = np.log(counts[1] / (2 + toxic.sum())) - np.log(counts[0] / (2 + len(toxic) - toxic.sum()))
-    return np.where((counts.sum(axis=0) - 2 >= LEAST_TEXTS) & (np.abs(ratio) >= LEAST_RATIO), ratio, 0)
+def telling_ngrams(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that tell toxic texts from others, as ascending hashes, and for each the log of its share of toxic texts over its share of others."""
+    toxic, texts = sample.agg(F.count_if(F.col("label") > 0), F.count("*")).first()
+    ratio = F.log((F.col("labelled") + 1) / (2 + toxic)) - F.log((F.col("texts") - F.col("labelled") + 1) / (2 + texts - toxic))
+    counts = ngrams.count_ngrams(sample, str.lower, SIZES).filter(F.col("texts") >= LEAST_TEXTS)
+    found = counts.select("ngram", ratio.alias("ratio")).filter(F.abs("ratio") >= LEAST_RATIO).toArrow()
+    known = found.column("ngram").to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    return known[order], found.column("ratio").to_numpy()[order]
 
 
-def train(buckets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The intercept and a weight for each bucket."""
+def train(ratio: np.ndarray, buckets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The intercept and a weight for each n-gram that has a ratio; ``buckets`` are the places of these n-grams."""
     toxic = (labels > 0).astype(np.float64)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     intercept = math.log(share / (1 - share))
     if toxic.sum() in (0, len(toxic)):  # one class only: its share is all there is to learn
-        return np.append(intercept if len(toxic) else -1.0, np.zeros(1 << ngrams.BUCKET_BITS))
-    ratio = log_count_ratios(buckets, toxic)
-    buckets = [one[ratio[one] != 0] for one in buckets]
+        return np.append(intercept if len(toxic) else -1.0, np.zeros(len(ratio)))
     weight, seen, seen_intercept = np.zeros(len(ratio)), np.full(len(ratio), 1e-8), 1e-8
     order = np.random.default_rng(0)
     for _ in range(EPOCHS):
@@ -63,11 +66,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column |
     a score, whole and in lower case. A null text is scored as an empty one.
     Without labels every text scores below one half. Other columns stay.
     """
-    sample = ngrams.labelled_sample(documents, labels, label, sample_rows, doc_id, text, learn_from)
-    model = documents.sparkSession.sparkContext.broadcast(ngrams.fit(sample, str.lower, SIZES, train))
+    sample = ngrams.labelled_sample(documents, labels, label, sample_rows, doc_id, text, learn_from).transform(checkpointed)
+    context = documents.sparkSession.sparkContext
+    found, ratio = telling_ngrams(sample)
+    known = context.broadcast(found)
+    model = context.broadcast(ngrams.fit(sample, str.lower, SIZES, partial(train, ratio), known))
 
     def rate(buckets: np.ndarray) -> dict:
         total = model.value[0] + model.value[1:][buckets].sum()
         return {"toxicity": 1 / (1 + math.exp(-max(-700, min(700, total))))}
 
-    return ngrams.score(documents, text, SIZES, str.lower, rate, ["toxicity"])
+    return ngrams.score(documents, text, SIZES, str.lower, rate, ["toxicity"], known)

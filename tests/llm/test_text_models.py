@@ -37,6 +37,13 @@ def test_toxicity_of_held_out_texts(rated):
     assert np.mean([(r.toxicity >= 0.5) == r.toxic for r in held_out]) > 0.95
 
 
+def test_a_very_long_clean_text_is_not_toxic(rated):
+    letters = np.random.default_rng(2).choice(list("abcdefghijklmnopqrstuvwxyz     "), 1_000_000)  # made up for the test
+    texts = rated.select("doc_id", "text").unionByName(rated.sparkSession.createDataFrame([(1000, "".join(letters))], "doc_id long, text string"))
+    scored = toxicity.score_toxicity(texts, rated.select("doc_id", "toxic"))
+    assert scored.filter("doc_id = 1000").first().toxicity < 0.5
+
+
 def test_toxicity_without_labels(rated):
     none = rated.select("doc_id", "toxic").limit(0)
     assert all(r.toxicity < 0.5 for r in toxicity.score_toxicity(rated, none).collect())
