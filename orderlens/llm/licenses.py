@@ -1,9 +1,9 @@
 """Licence notices in whole texts, found through a positional index of rare words.
 
-The index lists where each word stands in a few short licence notices. A text
-is looked up by the licence words in it that are rarest in the corpus. Each hit
-says where a notice would have to begin; there the other words are compared,
-and a notice counts only if its key phrase stands in full.
+The index lists for each short licence notice where the word of its key phrase
+that is rarest in the corpus stands. A text is looked up by every such word in
+it. Each hit says where a notice would have to begin; there the other words are
+compared, and a notice counts only if its key phrase stands in full.
 
 Everything is a row-wise SQL expression over the positions of licence words, so
 texts are never moved.
@@ -44,7 +44,6 @@ NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "redistribution and use in source and binary forms"),
 )
-RAREST = 8
 INDEXED = 1
 LEAST_SHARE = 0.6
 
@@ -62,7 +61,7 @@ def _stand_at(hits: Column, start: Column, words: list[str]) -> Column:
     return found
 
 
-def _aligned(hits: Column, notice: Notice, rare: Column, weight: dict[str, float]) -> Column:
+def _aligned(hits: Column, notice: Notice, weight: dict[str, float]) -> Column:
     """The share of a notice's words that stand in their places, at the best place where the key phrase is whole; else 0.
 
     The index holds the places of the rarest words of the key phrase; the others
@@ -72,7 +71,7 @@ def _aligned(hits: Column, notice: Notice, rare: Column, weight: dict[str, float
     key_at = next(n for n in range(len(words)) if words[n:n + len(key)] == key)
     indexed = sorted(set(key), key=lambda w: (-weight.get(w, math.inf), w))[:INDEXED]
     postings = F.create_map(*(x for w in indexed for x in (F.lit(w), F.array(*(F.lit(n) for n, v in enumerate(words) if v == w)))))
-    looked_up = F.filter(hits, lambda hit: hit["word"].isin(indexed) & F.array_contains(rare, hit["word"]))
+    looked_up = F.filter(hits, lambda hit: hit["word"].isin(indexed))
     starts = F.array_distinct(F.flatten(F.transform(looked_up, lambda hit: F.transform(postings[hit["word"]], lambda n: hit["place"] - n))))
     whole = F.filter(starts, lambda start: _stand_at(hits, start + key_at, key))
 
@@ -103,11 +102,9 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, n
     spread = hits.select(F.explode(F.array_distinct(F.col("hits.word"))).alias("word")).groupBy("word").count().collect()  # the vocabulary at most
     total = max([r["count"] for r in spread], default=1)
     weight = {r.word: math.log(1 + total / r["count"]) for r in spread}
-    rarest_first = F.array(*map(F.lit, sorted(vocabulary, key=lambda w: (-weight.get(w, math.inf), w))))
-    rare = F.slice(F.array_intersect(rarest_first, F.col("hits.word")), 1, RAREST)
 
-    found = hits.select("*", rare.alias("rare"), *(_places(F.col("hits"), p).alias(f"phrase{n}") for n, p in enumerate(phrases)))
-    found = found.select("*", *(_aligned(F.col("hits"), notice, F.col("rare"), weight).alias(f"notice{n}") for n, notice in enumerate(notices)))
+    found = hits.select("*", *(_places(F.col("hits"), p).alias(f"phrase{n}") for n, p in enumerate(phrases)))
+    found = found.select("*", *(_aligned(F.col("hits"), notice, weight).alias(f"notice{n}") for n, notice in enumerate(notices)))
     by_phrase = F.array(*(F.when(F.size(f"phrase{n}") > 0, F.lit(label)) for n, label in enumerate(phrases.values())))
     by_notice = F.array(*(F.when(F.col(f"notice{n}") >= LEAST_SHARE, F.lit(notice.label)) for n, notice in enumerate(notices)))
     sorted_labels = lambda labels: F.array_sort(F.array_distinct(F.array_compact(labels)))

@@ -94,6 +94,15 @@ def test_licence_phrases_match_a_plain_search(spark):
     assert found[0].labels == ["gpl", "gpl-3.0"] and found[0].score == 1
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted."
+    apache, mpl = "Licensed under the Apache License, Version 2.0.", "Subject to the terms of the Mozilla Public License, v. 2.0."
+    gpl = "Licensed under the GNU General Public License, version 3."
+    texts = spark.createDataFrame([(0, f"{bsd} {apache}"), (1, f"{mpl} {bsd} {gpl}"), *((n, apache + gpl) for n in range(2, 20))], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(texts).collect()}
+    assert found[0] == ["apache", "apache-2.0", "bsd"] and found[1] == ["bsd", "gpl", "gpl-3.0", "mpl-2.0"]
+
+
 def plain_winnowing(text: str, gram: int, window: int) -> list[tuple[int, int]]:
     hashes = winnowing._hashes(np.array([ord(c) + 1 for c in text], np.uint64), gram).tolist()
     kept = {min((h, -n) for n, h in list(enumerate(hashes))[at:at + window]) for at in range(max(1, len(hashes) - window + 1))}
