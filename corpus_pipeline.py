@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import jobs, packing, quality, simhash, toxicity
-from orderlens.session import fresh_dir
+from orderlens.session import checkpointed, fresh_dir
 
 LEAST_QUALITY = 0.5
 MOST_TOXICITY = 0.5
@@ -31,10 +31,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Documents without an id stay."""
-    groups = simhash.near_duplicates(docs.filter("doc_id is not null"), shingle=4, radius=4)
-    copies = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, or any if none has an id.
+
+    Ids may be missing or shared, so rows are told apart by a number of their own.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = docs.withColumn("_row", row).transform(checkpointed)  # computed again, rows could get other numbers
+    groups = simhash.near_duplicates(rows, shingle=4, radius=4, doc_id="_row")
+    copies = groups.filter("_row != component_id").select(F.col("_row.number").alias("_number"))
+    return rows.join(copies, F.col("_row.number") == F.col("_number"), "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

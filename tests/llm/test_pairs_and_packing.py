@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlens.llm import bpe, jobs, packing, sharding, simhash, vectors
 from orderlens.llm.components import connected_components, join_groups
 
@@ -167,3 +168,11 @@ def test_written_shards_hold_the_texts(spark, tmp_path):
     placed = sharding.assign_shards(texts.select("doc_id", F.length("text").cast("long").alias("size")), 4)
     sharding.write_shards(texts, placed, os.fspath(tmp_path / "shards"))
     assert sorted(r.text for r in spark.read.parquet(os.fspath(tmp_path / "shards")).collect()) == sorted(f"text {n}" for n in range(20))
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    one, two, three, four = (" ".join(f"{word}{n}" for n in range(60)) for word in ("river", "stone", "garden", "window"))
+    rows = [(1, one), (1, one), (2, two), (3, two), (3, three), (None, four), (None, four), (None, one), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (3, three), (None, four), (5, None)], key=str)
