@@ -5,6 +5,11 @@ that is rarest in the corpus stands. A text is looked up by every such word in
 it. Each hit says where a notice would have to begin; there the other words are
 compared, and a notice counts only if its key phrase stands in full.
 
+Covered are the GNU GPL, LGPL and AGPL (names, versions and the standard file
+headers), Apache 2.0, MIT (title and grant), BSD (its clauses are not counted),
+ISC, MPL 2.0, EPL, Boost 1.0, the Unlicense, CC0 1.0 and the Creative Commons
+4.0 licences. Other licences and versions get no notice label.
+
 Everything is a row-wise SQL expression over the positions of licence words, so
 texts are never moved.
 """
@@ -32,6 +37,17 @@ class Notice(NamedTuple):
 
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+GNU = (("gpl", "general", {"2": "2.0", "3": "3.0"}), ("agpl", "affero general", {"3": "3.0"}),
+       ("lgpl", "lesser general", {"2 1": "2.1", "3": "3.0"}), ("lgpl", "library general", {"2": "2.0"}))
+HEADER = "as published by the free software foundation"
+CREATIVE_COMMONS = {"nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives", "nc sa": "noncommercial sharealike", "nc nd": "noncommercial noderivatives"}
+
+
+def _whole(label: str, text: str) -> Notice:
+    """A notice that counts only if all of its words stand."""
+    return Notice(label, text, text)
+
+
 NOTICES = (
     Notice("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     Notice("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
@@ -43,6 +59,19 @@ NOTICES = (
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "redistribution and use in source and binary forms"),
+    _whole("mit", "this software and associated documentation files the software to deal in the software without restriction"),
+    _whole("isc", "with or without fee is hereby granted provided"),
+    _whole("epl", "eclipse public license"),
+    _whole("bsl-1.0", "boost software license version 1 0"),
+    _whole("unlicense", "free and unencumbered software released into the public domain"),
+    _whole("cc0-1.0", "cc0 1 0"),
+    _whole("cc-by-4.0", "creative commons attribution 4 0"),
+    *(_whole(f"cc-by-{short.replace(' ', '-')}-4.0", f"creative commons attribution {name} 4 0") for short, name in CREATIVE_COMMONS.items()),
+    *(_whole(f"cc-by-{short.replace(' ', '-')}-4.0", f"cc by {short} 4 0") for short in ("nd", "nc sa", "nc nd")),
+    *(_whole(label, f"gnu {kind} public license") for label, kind in (("lgpl", "lesser general"), ("lgpl", "library general"), ("agpl", "affero general"))),
+    *(_whole(f"{label}-{version}", f"gnu {kind} public license {form}{number}")
+      for label, kind, versions in GNU for number, version in versions.items()
+      for form in ("version ", "v", f"{HEADER} version ", f"{HEADER} either version ")),
 )
 INDEXED = 1
 LEAST_SHARE = 0.6
@@ -82,6 +111,21 @@ def _aligned(hits: Column, notice: Notice, weight: dict[str, float]) -> Column:
     return F.coalesce(F.array_max(F.transform(whole, share)), F.lit(0.0))
 
 
+def _runs(hits: Column) -> Column:
+    """The licence words of a text between blanks, with a bar where other words stand between two of them."""
+    def word(hit: Column, n: Column) -> Column:
+        return F.when(hit["place"] > F.get(hits, n - 1)["place"] + 1, F.concat(F.lit("| "), hit["word"])).otherwise(hit["word"])
+
+    return F.concat(F.lit(" "), F.array_join(F.transform(hits, word), " "), F.lit(" "))
+
+
+def _noticed(notice: Notice, weight: dict[str, float]) -> Column:
+    """The share of a notice in a text. One that is all key phrase stands in full or not at all, which a plain search tells."""
+    if notice.text == notice.key:
+        return F.contains(F.col("runs"), F.lit(f" {notice.key} ")).cast("double")
+    return _aligned(F.col("hits"), notice, weight)
+
+
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, notices: tuple[Notice, ...] = NOTICES,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Find licence phrases and notices in every whole text.
@@ -103,8 +147,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, n
     total = max([r["count"] for r in spread], default=1)
     weight = {r.word: math.log(1 + total / r["count"]) for r in spread}
 
-    found = hits.select("*", *(_places(F.col("hits"), p).alias(f"phrase{n}") for n, p in enumerate(phrases)))
-    found = found.select("*", *(_aligned(F.col("hits"), notice, weight).alias(f"notice{n}") for n, notice in enumerate(notices)))
+    found = hits.select("*", _runs(F.col("hits")).alias("runs"), *(_places(F.col("hits"), p).alias(f"phrase{n}") for n, p in enumerate(phrases)))
+    found = found.select("*", *(_noticed(notice, weight).alias(f"notice{n}") for n, notice in enumerate(notices)))
     by_phrase = F.array(*(F.when(F.size(f"phrase{n}") > 0, F.lit(label)) for n, label in enumerate(phrases.values())))
     by_notice = F.array(*(F.when(F.col(f"notice{n}") >= LEAST_SHARE, F.lit(notice.label)) for n, notice in enumerate(notices)))
     sorted_labels = lambda labels: F.array_sort(F.array_distinct(F.array_compact(labels)))

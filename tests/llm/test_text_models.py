@@ -103,6 +103,21 @@ def test_every_notice_of_a_text_is_found(spark):
     assert found[0] == ["apache", "apache-2.0", "bsd"] and found[1] == ["bsd", "gpl", "gpl-3.0", "mpl-2.0"]
 
 
+def test_common_grants_and_headers_are_labelled(spark):
+    header = "you can redistribute it under the terms of the GNU {} Public License as published by the Free Software Foundation; either\n# version {} of the License"
+    texts = {
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files '
+        '(the "Software"), to deal in the Software without restriction': ["mit"],
+        header.format("General", 2): ["gpl", "gpl-2.0"],
+        header.format("Lesser General", 2.1): ["lgpl", "lgpl-2.1"],
+        header.format("Affero General", 3): ["agpl", "agpl-3.0"],
+        "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa-4.0"],
+        "this software and the files in a free copy": [],
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
+
+
 def plain_winnowing(text: str, gram: int, window: int) -> list[tuple[int, int]]:
     hashes = winnowing._hashes(np.array([ord(c) + 1 for c in text], np.uint64), gram).tolist()
     kept = {min((h, -n) for n, h in list(enumerate(hashes))[at:at + window]) for at in range(max(1, len(hashes) - window + 1))}
