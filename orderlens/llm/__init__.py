@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``bpe``        byte-pair encoding and decoding
 * ``quality``    quality grades learned from ratings
 * ``langid``     language of a text
+* ``filter_audit``  what text filters remove, under every order of applying them
+* ``warc``       web pages in compressed archives
+* ``vector_codes``  short codes for vectors, and their errors
 
 ``jobs`` runs them over the tables of a folder.
 """

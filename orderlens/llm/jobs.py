@@ -1,19 +1,22 @@
 """The operators of this package over the tables of a folder.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``, and returns a row for every row
-of its table. Long results (token ids, texts) are given as checksums, so that a
-run can be compared with another without storing them.
+``labels.parquet``, ``embeddings.parquet`` and ``pages.parquet``. All but the
+filter audit return a row for every row of their table. Long results (token ids,
+texts) are given as checksums, so that a run can be compared with another
+without storing them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, langid, licenses, packing, quality, sharding, simhash, toxicity, vectors
+from orderlens.llm import bpe, filter_audit, langid, licenses, packing, quality, sharding, simhash, toxicity, vector_codes, vectors, warc
+from orderlens.session import checkpointed, fresh_dir
 
 SHARDS = 40
 TOKENIZER = "byte_bpe_50k.json"
@@ -93,3 +96,38 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents").select("doc_id", "text", "lang")
     tagged = langid.identify_language(documents.select("doc_id", "text"), langid.learn_profiles(documents.filter(~held_out)))
     return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each language under all 120 orders of applying them.
+
+    The filters are A (short), B (repetitive), C (shouting), D (symbols) and E (copy).
+    """
+    marked = filter_audit.mark_failures(_table(spark, root, "documents").select("doc_id", "text", "lang"))
+    rated = _table(spark, root, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    filters = dict(zip("ABCDE", map(F.col, filter_audit.FAILURES), strict=True))
+    found = filter_audit.audit_filters(marked.join(rated, "doc_id", "left"), filters, F.coalesce("lang", F.lit("")),
+                                       {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return found.select("part", F.array_join("filter_order", "").alias("filter_order"), "step", "kept", "removed", "redundant", "unique_fails",
+                        "good_lost", "toxic_lost", "shapley")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to compressed WARC archives in the shared work folder, and list the records read back."""
+    pages, folder = _table(spark, root, "pages"), fresh_dir(spark, "archives")
+    warc.write_archives(pages, folder)
+    own = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, folder, payloads=False).select(
+        F.col("page_id").cast(own).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(own).alias("refers_to"))
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as 16 codes of one byte, its error, and the error of all with its label."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = vector_codes.encode(vectors, books).transform(checkpointed)
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda n: F.lower(F.lpad(F.hex(n), 2, "0"))), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
