@@ -1,9 +1,11 @@
 """Licence notices in whole texts, found through a positional index of rare words.
 
-The index lists for each short licence notice where the word of its key phrase
-that is rarest in the corpus stands. A text is looked up by every such word in
-it. Each hit says where a notice would have to begin; there the other words are
-compared, and a notice counts only if its key phrase stands in full.
+The index lists each phrase and notice under the word of its key phrase that is
+rarest in the corpus, with that word's place in it. A text is looked up by every
+such word in it. Each hit says where a phrase would have to begin; it counts only
+if its key phrase stands there in full, and the other words of a notice are then
+compared by their distance. The licence words of a text are kept in order, so each
+hit looks at its neighbours only, and time grows with the length of the text.
 
 Covered are the GNU GPL, LGPL and AGPL (names, versions and the standard file
 headers), Apache 2.0, MIT (title and grant), BSD (its clauses are not counted),
@@ -17,6 +19,7 @@ texts are never moved.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,11 +59,11 @@ NOTICES = (
     Notice("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
     Notice("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
     Notice("mit", "released under the mit license", "mit license"),
-    Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "redistribution and use in source and binary forms"),
     _whole("mit", "this software and associated documentation files the software to deal in the software without restriction"),
     _whole("isc", "with or without fee is hereby granted provided"),
+    *(_whole("mpl-2.0", f"mozilla public license {form}2 0") for form in ("", "v ", "version ")),
     _whole("epl", "eclipse public license"),
     _whole("bsl-1.0", "boost software license version 1 0"),
     _whole("unlicense", "free and unencumbered software released into the public domain"),
@@ -73,57 +76,43 @@ NOTICES = (
       for label, kind, versions in GNU for number, version in versions.items()
       for form in ("version ", "v", f"{HEADER} version ", f"{HEADER} either version ")),
 )
-INDEXED = 1
 LEAST_SHARE = 0.6
 
 
-def _places(hits: Column, phrase: str) -> Column:
-    """Where the words of a phrase stand one after another; ``hits`` is in order of position."""
-    words = phrase.split()
-    return F.transform(F.filter(hits, lambda hit: (hit["word"] == words[0]) & _stand_at(hits, hit["place"], words)), lambda hit: hit["place"])
+def _postings(notices: list[Notice], weight: dict[str, float]) -> dict[str, Column]:
+    """The notices under the rarest word of their key phrases, and where the word stands in the key phrase.
 
-
-def _stand_at(hits: Column, start: Column, words: list[str]) -> Column:
-    found = F.lit(True)
-    for n, word in enumerate(words):
-        found = found & F.array_contains(hits, F.struct((start + n).alias("place"), F.lit(word).alias("word")))
-    return found
-
-
-def _aligned(hits: Column, notice: Notice, weight: dict[str, float]) -> Column:
-    """The share of a notice's words that stand in their places, at the best place where the key phrase is whole; else 0.
-
-    The index holds the places of the rarest words of the key phrase; the others
-    would only give more hits to reject.
+    A word that occurs twice in a key phrase is listed once, so that every place is found once.
     """
-    words, key = notice.text.split(), notice.key.split()
-    key_at = next(n for n in range(len(words)) if words[n:n + len(key)] == key)
-    indexed = sorted(set(key), key=lambda w: (-weight.get(w, math.inf), w))[:INDEXED]
-    postings = F.create_map(*(x for w in indexed for x in (F.lit(w), F.array(*(F.lit(n) for n, v in enumerate(words) if v == w)))))
-    looked_up = F.filter(hits, lambda hit: hit["word"].isin(indexed))
-    starts = F.array_distinct(F.flatten(F.transform(looked_up, lambda hit: F.transform(postings[hit["word"]], lambda n: hit["place"] - n))))
-    whole = F.filter(starts, lambda start: _stand_at(hits, start + key_at, key))
-
-    def share(start: Column) -> Column:
-        standing = (F.array_contains(hits, F.struct((start + n).alias("place"), F.lit(w).alias("word"))).cast("int") for n, w in enumerate(words))
-        return sum(standing, F.lit(0)) / F.lit(len(words))
+    found = defaultdict(list)
+    for n, notice in enumerate(notices):
+        words, key = notice.text.split(), notice.key.split()
+        key_at = next(at for at in range(len(words)) if words[at:at + len(key)] == key)
+        rarest = max(key, key=lambda word: (weight.get(word, math.inf), word))
+        found[rarest].append(F.struct(F.lit(n).alias("notice"), F.lit(words).alias("words"), F.lit(key).alias("key"), F.lit(key_at).alias("key_at"),
+                                      F.lit(key.index(rarest)).alias("before")))
+    return {word: F.array(*listed) for word, listed in found.items()}
 
-    return F.coalesce(F.array_max(F.transform(whole, share)), F.lit(0.0))
 
+def _standing(hits: Column, notices: list[Notice], weight: dict[str, float]) -> Column:
+    """Every place where a key phrase stands in full: ``notice`` (its number), ``place`` and the ``share`` of the notice's words in place.
 
-def _runs(hits: Column) -> Column:
-    """The licence words of a text between blanks, with a bar where other words stand between two of them."""
-    def word(hit: Column, n: Column) -> Column:
-        return F.when(hit["place"] > F.get(hits, n - 1)["place"] + 1, F.concat(F.lit("| "), hit["word"])).otherwise(hit["word"])
-
-    return F.concat(F.lit(" "), F.array_join(F.transform(hits, word), " "), F.lit(" "))
+    ``hits`` holds the licence words of a text in order, so the words of a phrase are neighbours there.
+    """
+    postings = _postings(notices, weight)
+    index = F.create_map(*(x for word, listed in postings.items() for x in (F.lit(word), listed)))
+    looked_up = F.filter(F.transform(hits, lambda hit, n: F.when(hit["word"].isin(*postings), n)), lambda n: n.isNotNull())
 
+    def verified(n: Column, listed: Column) -> Column:
+        begin, length = n - listed["before"], F.size(listed["key"])
+        place = F.get(hits, begin)["place"]
+        whole = (F.slice(hits, F.greatest(begin, F.lit(0)) + 1, length)["word"] == listed["key"]) & (F.get(hits, begin + length - 1)["place"] == place + length - 1)
+        near = F.slice(hits, F.greatest(begin - listed["key_at"], F.lit(0)) + 1, F.size(listed["words"]))
+        in_place = F.filter(near, lambda hit: hit["word"] == F.get(listed["words"], hit["place"] - place + listed["key_at"]))
+        return F.when(whole, F.struct(listed["notice"].alias("notice"), place.alias("place"), (F.size(in_place) / F.size(listed["words"])).alias("share")))
 
-def _noticed(notice: Notice, weight: dict[str, float]) -> Column:
-    """The share of a notice in a text. One that is all key phrase stands in full or not at all, which a plain search tells."""
-    if notice.text == notice.key:
-        return F.contains(F.col("runs"), F.lit(f" {notice.key} ")).cast("double")
-    return _aligned(F.col("hits"), notice, weight)
+    found = F.transform(looked_up, lambda n: F.transform(index[F.get(hits, n)["word"]], lambda listed: verified(n, listed)))
+    return F.filter(F.flatten(found), lambda one: one.isNotNull())
 
 
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, notices: tuple[Notice, ...] = NOTICES,
@@ -135,7 +124,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, n
     ``n_words``, ``places`` (sorted word positions, from 0, where a phrase
     begins), ``phrase_labels`` and ``labels`` (sorted and distinct; ``labels`` has
     those of notices too) and ``score``: the largest share of a notice's words
-    found in place. A null text counts as empty.
+    found in place. A null text counts as empty; an empty table gives no rows.
     """
     phrases = PHRASES if phrases is None else phrases
     vocabulary = sorted({w for p in (*phrases, *(n.text for n in notices)) for w in p.split()})
@@ -147,12 +136,18 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, n
     total = max([r["count"] for r in spread], default=1)
     weight = {r.word: math.log(1 + total / r["count"]) for r in spread}
 
-    found = hits.select("*", _runs(F.col("hits")).alias("runs"), *(_places(F.col("hits"), p).alias(f"phrase{n}") for n, p in enumerate(phrases)))
-    found = found.select("*", *(_noticed(notice, weight).alias(f"notice{n}") for n, notice in enumerate(notices)))
-    by_phrase = F.array(*(F.when(F.size(f"phrase{n}") > 0, F.lit(label)) for n, label in enumerate(phrases.values())))
-    by_notice = F.array(*(F.when(F.col(f"notice{n}") >= LEAST_SHARE, F.lit(notice.label)) for n, notice in enumerate(notices)))
-    sorted_labels = lambda labels: F.array_sort(F.array_distinct(F.array_compact(labels)))
+    listed = [*(_whole(label, phrase) for phrase, label in phrases.items()), *notices]
+    labels = F.lit([notice.label for notice in listed])
+    found = hits.select(doc_id, "n_words", _standing(F.col("hits"), listed, weight).alias("found")).select(
+        doc_id, "n_words", F.filter("found", lambda one: one["notice"] < len(phrases)).alias("by_phrase"),
+        F.filter("found", lambda one: one["notice"] >= len(phrases)).alias("by_notice"))
+
+    def labels_of(*matches: Column) -> Column:
+        numbers = F.array_distinct(F.flatten(F.array(*(one["notice"] for one in matches))))
+        return F.array_sort(F.array_distinct(F.transform(numbers, lambda n: F.get(labels, n))))
+
+    by_phrase, by_notice = F.col("by_phrase"), F.col("by_notice")
     return found.select(
-        doc_id, "n_words", F.array_sort(F.flatten(F.array(*(f"phrase{n}" for n in range(len(phrases)))))).alias("places"),
-        sorted_labels(by_phrase).alias("phrase_labels"), sorted_labels(F.concat(by_phrase, by_notice)).alias("labels"),
-        F.greatest(F.lit(0.0), *(f"notice{n}" for n in range(len(notices))), F.lit(0.0)).alias("score"))
+        doc_id, "n_words", F.array_sort(by_phrase["place"]).alias("places"), labels_of(by_phrase).alias("phrase_labels"),
+        labels_of(by_phrase, F.filter(by_notice, lambda one: one["share"] >= LEAST_SHARE)).alias("labels"),
+        F.coalesce(F.array_max(by_notice["share"]), F.lit(0.0)).alias("score"))
