@@ -23,12 +23,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpointed
+from orderlens.session import checkpointed, fresh_dir
 
 SEPARATOR = "P*M\x18\0\0\0\0"
 DICTIONARY_MAGIC = bytes.fromhex("5d2a4d18")
 DICTIONARY_BYTES, LEVEL = 1 << 16, 3
-SAMPLE_RECORDS, SAMPLE_BYTES = 2000, 1 << 14
+SAMPLE_RECORDS, SAMPLE_BYTES, SEED = 2000, 1 << 14, 7
 RECORD_ID = "urn:page:"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -95,12 +95,12 @@ def compress(compressor: zstandard.ZstdCompressor, record: bytes) -> bytes:
 def build_dictionary(pages: DataFrame, page_id: str, url: str, html: str, date: str) -> bytes:
     """A Zstandard dictionary for the records of some pages, or none if they are too few or too short.
 
-    Learns from the starts (16 KiB) of at most 2,000 records, chosen by a hash of
-    their ids: the later parts of a long record can refer to its own start.
+    Learns from the starts (16 KiB) of about 2,000 records, chosen at random: the
+    later parts of a long record can refer to its own start.
     """
-    sample = pages.select(F.col(page_id).cast("string").alias("page_id"), F.col(url).cast("string").alias("url"),
+    chosen = pages.sample(min(1.0, SAMPLE_RECORDS / max(1, pages.count())), seed=SEED)
+    sample = chosen.select(F.col(page_id).cast("string").alias("page_id"), F.col(url).cast("string").alias("url"),
                           F.substring(F.coalesce(html, F.lit("")), 1, SAMPLE_BYTES).alias("html"))
-    sample = sample.orderBy(F.xxhash64("page_id"), "page_id", "url", "html").limit(SAMPLE_RECORDS)
 
     def learn(rows: pa.Table) -> pa.Table:
         records = [make_record(r["page_id"], r["url"], r["html"].encode(), None, date)[:SAMPLE_BYTES] for r in rows.to_pylist()]
@@ -131,9 +131,12 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, date: str
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     long = rows.filter(F.octet_length("payload") >= revisit_from).select("page_id", "digest").transform(checkpointed)
     firsts = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1 and refers_to is not null").drop("n")
-    # Only pages that are revisits meet the payloads: few as a rule, and then Spark sends them to every task.
     revisits = long.join(firsts, "digest").filter("page_id is null or page_id > refers_to").distinct().select(
         F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to")
+    # Stored, so that Spark knows their size: where it is small, the payloads needn't move to meet them.
+    stored = fresh_dir(pages.sparkSession, "revisits")
+    revisits.write.parquet(stored)
+    revisits = pages.sparkSession.read.parquet(stored)
     rows = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left").select("page_id", "url", "payload", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
