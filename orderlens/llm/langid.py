@@ -85,9 +85,9 @@ def identify_language(documents: DataFrame, profiles: DataFrame, text: str = "te
         places[np.searchsorted(known, r.gram), names.index(r.lang)] = r.place
 
     def predict(one: str | None) -> tuple[str, float]:
-        grams, counts = gram_counts(one or "")
-        if not names or not len(grams):
+        if not names or not any(map(str.isalpha, one or "")):  # accents and other marks alone are no letters
             return UNKNOWN, 0.0
+        grams, counts = gram_counts(one)
         top = grams[np.argsort(-counts, kind="stable")[:PROFILE]]
         at = np.searchsorted(known, top)
         at[known[np.minimum(at, len(known) - 1)] != top] = len(known)
