@@ -24,13 +24,13 @@ def assign_shards(rows: DataFrame, shards: int, size: str = "size", order: str =
     keep the order of the input. A row belongs to the shard in which its middle
     lies, so the sizes of two shards differ by less than the largest row's size.
     A null or negative size counts as 0. An empty input stays empty. Columns
-    named ``shard`` or ``slot`` are replaced.
+    named ``shard`` or ``slot`` are replaced; others may have any name.
     """
     held = [c for c in rows.columns if c not in ("shard", "slot")]
     weight = F.greatest(F.coalesce(F.col(size).cast("long"), F.lit(0)), F.lit(0))
-    ordered = (rows.select(*held, weight.alias("_weight"), F.monotonically_increasing_id().alias("_input"))
-               .repartitionByRange(F.col(order).asc_nulls_first(), "_input")
-               .sortWithinPartitions(F.col(order).asc_nulls_first(), "_input").drop("_input"))
+    place = F.col("_order").asc_nulls_first(), F.col("_input")
+    ordered = (rows.select(F.struct(*held).alias("_row"), weight.alias("_weight"), F.col(order).alias("_order"), F.monotonically_increasing_id().alias("_input"))
+               .repartitionByRange(*place).sortWithinPartitions(*place).drop("_order", "_input"))
     # The number of a row holds its partition and its place there; a checkpoint fixes both.
     numbered = ordered.withColumn("_number", F.monotonically_increasing_id()).transform(checkpointed)
     numbered = numbered.withColumn("_block", F.shiftright("_number", BLOCK_BITS))
@@ -49,10 +49,10 @@ def assign_shards(rows: DataFrame, shards: int, size: str = "size", order: str =
 
     own = Window.partitionBy("_block").orderBy("_number")
     placed = numbered.join(starts, "_block").select(
-        *held, (F.col("rows_ahead") + F.row_number().over(own) - 1).alias(PLACE),
+        "_row", (F.col("rows_ahead") + F.row_number().over(own) - 1).alias(PLACE),
         _shard(F.col("bytes_ahead") + _before("_weight", own), F.col("_weight"), F.col("all_bytes"), shards).alias("shard"))
     firsts = placed.groupBy("shard").agg(F.min(PLACE).alias("_first"))
-    return placed.join(F.broadcast(firsts), "shard").select(*held, "shard", (F.col(PLACE) - F.col("_first")).alias("slot"))
+    return placed.join(F.broadcast(firsts), "shard").select("_row.*", "shard", (F.col(PLACE) - F.col("_first")).alias("slot"))
 
 
 def _before(column: str, window: Window) -> Column:

@@ -163,6 +163,13 @@ def test_shards_are_contiguous_and_even(spark):
     assert [(r.shard, r.slot) for r in sorted(same, key=lambda r: r.doc_id)] == [(0, 0), (0, 1)]
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["all_bytes", "rows_ahead", "bytes_ahead", "_place", "_partition", "_block", "_weight", "_row", "_number", "_first"]
+    rows = spark.createDataFrame([(n, 5, *[n] * len(names)) for n in range(12)], ", ".join(f"{c} long" for c in ["doc_id", "size", *names]))
+    found = sharding.assign_shards(rows, 3).collect()
+    assert all(r[c] == r.doc_id for r in found for c in names) and [sum(r.shard == s for r in found) for s in range(3)] == [4, 4, 4]
+
+
 def test_written_shards_hold_the_texts(spark, tmp_path):
     texts = spark.createDataFrame([(n, f"text {n}") for n in range(20)], "doc_id long, text string")
     placed = sharding.assign_shards(texts.select("doc_id", F.length("text").cast("long").alias("size")), 4)

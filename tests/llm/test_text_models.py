@@ -66,11 +66,11 @@ def test_language_of_held_out_texts(spark):
     words = {"xa": "kato mivo rensa tolu pari".split(), "xb": "schtrum ghelf vrakt zwonk".split()}
     rng = np.random.default_rng(1)
     rows = [(n, " ".join(rng.choice(words[lang], 30)), lang) for n, lang in enumerate(["xa", "xb"] * 40)]
-    odd = [(100, None, "xa"), (101, "12 !?", None), (102, "KATO", None), (103, "", "xb")]
+    odd = [(100, None, "xa"), (101, "12 !?", None), (102, "KATO", None), (103, "", "xb"), (104, "\u2764\ufe0f", None), (105, "\u0301", None), (106, "1\ufe0f\u20e3", None)]
     texts = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in langid.tag_language(texts, F.col("doc_id") % 4 != 2).collect()}
     assert all(found[n].lang_pred == lang and 0 < found[n].score <= 1 for n, _, lang in rows if n % 4 == 2)
-    assert [found[n].lang_pred for n in (100, 101, 102, 103)] == ["und", "und", "xa", "und"]
+    assert [found[n].lang_pred for n in range(100, 107)] == ["und", "und", "xa", *["und"] * 4]
     assert {r.lang_pred for r in langid.tag_language(texts, F.lit(False)).collect()} == {"und"}
 
 
@@ -103,6 +103,43 @@ def test_every_notice_of_a_text_is_found(spark):
     assert found[0] == ["apache", "apache-2.0", "bsd"] and found[1] == ["bsd", "gpl", "gpl-3.0", "mpl-2.0"]
 
 
+def plain_notices(text: str) -> tuple[list[str], float]:
+    words = re.findall(licenses.WORD, text.lower())
+    labels, score = {licenses.PHRASES[p] for p in licenses.PHRASES if any(words[n:n + len(p.split())] == p.split() for n in range(len(words)))}, 0.0
+    for notice in licenses.NOTICES:
+        own, key = notice.text.split(), notice.key.split()
+        key_at = next(n for n in range(len(own)) if own[n:n + len(key)] == key)
+        for n in range(len(words)):
+            if words[n:n + len(key)] == key:
+                share = sum(0 <= n - key_at + k < len(words) and words[n - key_at + k] == word for k, word in enumerate(own)) / len(own)
+                score = max(score, share)
+                labels |= {notice.label} if share >= licenses.LEAST_SHARE else set()
+    return sorted(labels), score
+
+
+def test_notices_match_a_plain_positional_search(spark):
+    rng = np.random.default_rng(7)
+    words = sorted({w for notice in licenses.NOTICES for w in notice.text.split()}) + ["other"] * 9
+    texts = []
+    for _ in range(150):  # made up: notices with words before and after them, and with one word changed
+        parts = []
+        for notice in rng.choice(len(licenses.NOTICES), 3):
+            own = licenses.NOTICES[notice].text.split()
+            if rng.random() < 0.5:
+                own[rng.integers(len(own))] = str(rng.choice(words))
+            parts += [*rng.choice(words, rng.integers(0, 4)), *own]
+        texts.append(" ".join(parts))
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in found} == {n: plain_notices(t) for n, t in enumerate(texts)}
+
+
+def test_a_megabyte_of_repeated_phrases(spark):
+    text = "cc by " * 170_000
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.places == list(range(0, 340_000, 2)) and found.labels == ["cc-by"]
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_common_grants_and_headers_are_labelled(spark):
     header = "you can redistribute it under the terms of the GNU {} Public License as published by the Free Software Foundation; either\n# version {} of the License"
     texts = {
@@ -112,6 +149,8 @@ def test_common_grants_and_headers_are_labelled(spark):
         header.format("Lesser General", 2.1): ["lgpl", "lgpl-2.1"],
         header.format("Affero General", 3): ["agpl", "agpl-3.0"],
         "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa-4.0"],
+        "Mozilla Public License Version 2.0": ["mpl-2.0"],
+        "under the Mozilla Public License, v. 2.0": ["mpl-2.0"],
         "this software and the files in a free copy": [],
     }
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
