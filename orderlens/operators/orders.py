@@ -20,6 +20,8 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,16 +73,33 @@ def current_rank_key() -> list[Column]:
     ]
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
+# What decides between an order's rows of equal rank, in this order. The wide
+# texts come last, so that reports which don't read them needn't move them.
+DECIDING = ["order_delivered_customer_date", "order_approved_at", "order_estimated_delivery_date", "order_purchase_timestamp",
+            "order_delivered_carrier_date", "customer_id", "order_status"]
+
+
+def current_orders(orders: DataFrame, needed: Collection[str] | None = None) -> DataFrame:
     """One row per ``order_id``: its current row under the ranking rule.
 
     Rows that tie on the rule but still differ are resolved by comparing the
     remaining columns, so the choice is deterministic. All input columns are
-    kept, in input order.
+    kept, in input order. With ``needed`` only those columns are sure to be kept:
+    the ones compared after the last of them are neither read nor shuffled, and
+    cannot change the others.
     """
-    others = [c for c in orders.columns if c != "order_id"]
-    best = F.max(F.struct(*current_rank_key(), *[F.col(c) for c in others])).alias("_best")
-    return orders.groupBy("order_id").agg(best).select("order_id", *[F.col(f"_best.{c}").alias(c) for c in others])
+    compared = [*(c for c in DECIDING if c in orders.columns), *(c for c in orders.columns if c not in ("order_id", *DECIDING))]
+    if needed is not None:
+        compared = compared[:max((n for n, c in enumerate(compared, 1) if c in needed), default=0)]
+    filled = current_rank_key()[0]
+    best = orders.groupBy("order_id").agg(F.max(F.struct(filled, *compared)).alias("_best"))
+    return best.select("order_id", *(F.col(f"_best.{c}").alias(c) for c in orders.columns if c in compared))
+
+
+def order_facts(orders: DataFrame, *needed: str) -> DataFrame:
+    """One row per order: its id, purchase time, the four features and the ``needed`` columns of its current row."""
+    features = [*DECIDING[:2], "order_estimated_delivery_date", "order_purchase_timestamp"]
+    return order_features(current_orders(orders, {*features, *needed}))
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
@@ -137,10 +156,10 @@ WITH ranked AS (
                      + CAST(order_delivered_customer_date IS NOT NULL AS INT)) DESC,
                     order_delivered_customer_date DESC NULLS LAST,
                     order_approved_at DESC NULLS LAST,
-                    customer_id DESC NULLS LAST, order_status DESC NULLS LAST,
+                    order_estimated_delivery_date DESC NULLS LAST,
                     order_purchase_timestamp DESC NULLS LAST,
                     order_delivered_carrier_date DESC NULLS LAST,
-                    order_estimated_delivery_date DESC NULLS LAST) AS rn
+                    customer_id DESC NULLS LAST, order_status DESC NULLS LAST) AS rn
   FROM market_orders
 ), cur AS (
   SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
@@ -183,6 +202,6 @@ LEFT JOIN category_names c ON p.product_category_name IS NOT DISTINCT FROM c.pro
 """
 
 __all__ = [
-    "order_features", "current_orders", "orders_transformed", "category_translation",
+    "order_features", "current_orders", "order_facts", "orders_transformed", "category_translation",
     "payments_per_order", "feature_columns", "delivery_time_days",
 ]

@@ -11,7 +11,7 @@ from datetime import datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlens.operators.orders import current_orders
+from orderlens.operators.orders import current_orders, order_facts
 from orderlens.schemas import ORDERS
 
 MILESTONES = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
@@ -19,7 +19,8 @@ MILESTONES = ["order_approved_at", "order_delivered_carrier_date", "order_delive
 
 def rank_key(row: dict) -> tuple:
     """Filled milestones, latest delivery, latest approval, then the other columns; a missing value is lowest."""
-    values = [row["order_delivered_customer_date"], row["order_approved_at"], *(v for c, v in row.items() if c != "order_id")]
+    values = [row[c] for c in ("order_delivered_customer_date", "order_approved_at", "order_estimated_delivery_date", "order_purchase_timestamp",
+                               "order_delivered_carrier_date", "customer_id", "order_status")]
     return (sum(row[c] is not None for c in MILESTONES), *((v is not None, *([] if v is None else [v])) for v in values))
 
 
@@ -40,5 +41,9 @@ def test_current_row_is_the_greatest(spark, rows):
         best = expected.get(row["order_id"])
         if best is None or rank_key(row) > rank_key(best):
             expected[row["order_id"]] = row
-    got = {r["order_id"]: r.asDict() for r in current_orders(spark.createDataFrame(rows, ORDERS)).collect()}
+    frame = spark.createDataFrame(rows, ORDERS)
+    got = {r["order_id"]: r.asDict() for r in current_orders(frame).collect()}
     assert got == expected
+    for needed in ((), ("customer_id",)):  # fewer columns come from the same row
+        for r in order_facts(frame, *needed).collect():
+            assert all(expected[r.order_id][c] == r[c] for c in names if c in r) and {"order_purchase_timestamp", *needed} <= set(r.asDict())

@@ -13,7 +13,7 @@ from orderlens.schemas import RAW_TABLES, SPEC_BY_STORED
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import read_csv_table
 from orderlens.sources.raw import MarketData
-from orderlens.sources.warehouse import TableNotPublishedError, Warehouse
+from orderlens.sources.warehouse import TableNotPublishedError, Warehouse, path_exists
 
 
 def same(a, b) -> bool:
@@ -131,11 +131,16 @@ def test_csv_reload_and_absent_export(spark, loaded):
 
 def test_products_dim_load_renames_translation(spark, sf0001):
     got = run.products_dim_load(spark, sf0001)
-    data = MarketData(spark, sf0001)
-    expected = orders.category_translation(data.products, data.categories).select(
-        "product_id", "product_category_name",
-        F.col("product_category_name_english").alias("product_category_name_translation"))
-    assert same(got, expected)
+    expected = run.category_translation(spark, sf0001).withColumnRenamed("product_category_name_english", "product_category_name_translation")
+    assert got.columns == expected.columns and len(got.columns) == 10 and same(got, expected)
+
+
+@pytest.mark.parametrize("args,sql", [({"start": "2022-01-01"}, None), ({}, "SELECT no_such_column FROM orders_fact")])
+def test_a_report_that_cannot_run_writes_nothing(spark, sf0001, args, sql):
+    root = fresh_dir(spark, "warehouse-untouched")
+    with pytest.raises(Exception):
+        run.sql_report_parameters(spark, sf0001, root, sql or reports.MONTHLY_REVENUE_REPORT_SQL, args=args)
+    assert not path_exists(spark, root)
 
 
 def test_orders_fact_by_month_reads_back_and_prunes(spark, sf0001):

@@ -48,6 +48,12 @@ def test_current_row_combines_map_side(spark, sf0001):
     assert "partial_max(struct(" in plan
 
 
+def test_order_reports_read_few_columns_and_no_payments(spark, sf0001):
+    plan = plan_text(run.orders_over_time(spark, sf0001), "simple")
+    assert "order_payments" not in plan and "customer_id" not in plan and "order_status" not in plan
+    assert "order_status" not in plan_text(run.customer_retention(spark, sf0001), "simple")
+
+
 def test_lines_are_aggregated_before_the_product_join(spark, sf0001):
     plan = plan_text(run.revenue_by_category(spark, sf0001), "simple")
     lines = plan.splitlines()
