@@ -18,7 +18,8 @@ STATE = [c for c in ORDERS.fieldNames() if c != "order_id"]
 CLOSED = ("canceled", "unavailable")
 
 
-def _best_row() -> Column:
+def best_arrival() -> Column:
+    """The best of some feed rows under the current-row rule, the last to arrive among equals."""
     return F.max(F.struct(*current_rank_key(), "arrived_at", "feed_id", *STATE))
 
 
@@ -31,7 +32,7 @@ def order_history(feed: DataFrame) -> DataFrame:
     """
     arrival = Window.partitionBy("order_id").orderBy("arrived_at", "feed_id")
     so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = feed.select("order_id", "arrived_at", "feed_id", _best_row().over(so_far).alias("best")).select(
+    states = feed.select("order_id", "arrived_at", "feed_id", best_arrival().over(so_far).alias("best")).select(
         "order_id", "arrived_at", "feed_id", F.struct(*(f"best.{c}" for c in STATE)).alias("state"))
     begins = states.withColumn("before", F.lag("state").over(arrival)).filter(~F.col("state").eqNullSafe(F.col("before")))
     return begins.select("order_id", F.row_number().over(arrival).alias("version"), F.col("arrived_at").alias("known_from"),
@@ -44,18 +45,27 @@ def latest_states(feed: DataFrame) -> DataFrame:
     Takes feed rows or earlier results of this function, in any mix and order.
     """
     others = ["arrived_at", "feed_id", *STATE]
-    return feed.groupBy("order_id").agg(_best_row().alias("best"), F.max("last_arrival").alias("last_arrival")).select(
+    return feed.groupBy("order_id").agg(best_arrival().alias("best"), F.max("last_arrival").alias("last_arrival")).select(
         "order_id", *(f"best.{c}" for c in others), "last_arrival")
 
 
+def latest_arrival(states: DataFrame) -> Column:
+    """When the last row of the feed arrived, as a literal; NULL without rows."""
+    return F.lit(states.agg(F.max("last_arrival").cast("string")).first()[0]).cast("timestamp_ntz")
+
+
+def is_closed() -> Column:
+    """Whether an order is canceled or unavailable, whatever the case of its status and the spaces around it."""
+    return F.coalesce(F.lower(F.trim("order_status")).isin(*CLOSED), F.lit(False))
+
+
 def overdue_orders(states: DataFrame) -> DataFrame:
     """Open orders past their promised date when the last row of the feed arrived, and by how many full days.
 
     ``states`` is what :func:`latest_states` returns. Canceled and unavailable
     orders, and those without a promised date, are never overdue.
     """
-    now = F.lit(states.agg(F.max("last_arrival").cast("string")).first()[0]).cast("timestamp_ntz")
+    now = latest_arrival(states)
     promised = F.col("order_estimated_delivery_date")
-    closed = F.coalesce(F.lower(F.trim("order_status")).isin(*CLOSED), F.lit(False))
-    late = states.filter(F.col("order_delivered_customer_date").isNull() & (promised < now) & ~closed)
+    late = states.filter(F.col("order_delivered_customer_date").isNull() & (promised < now) & ~is_closed())
     return late.select("order_id", "customer_id", "order_status", "order_estimated_delivery_date", floor_days(promised, now).alias("days_overdue"))

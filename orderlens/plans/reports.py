@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import kpis, revenue, stats
+from orderlens.operators.orders import orders_transformed
 from orderlens.plans.concurrent import run_all
-from orderlens.plans.etl import STAR_TABLES, ensure_orders_transformed, etl_run
+from orderlens.plans.etl import STAR_TABLES, ensure_orders_transformed, etl_run, star_schema
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import read_csv_text, write_csv
+from orderlens.sources.raw import MarketData
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -184,6 +186,17 @@ GROUP BY 1
 """
 
 
+def check_report_sql(spark: SparkSession, raw_root: str, sql: str, args: dict | None = None) -> None:
+    """Raise Spark's own error if a report's SQL doesn't fit the tables that a load would store, or lacks a parameter.
+
+    Reads the schemas of the raw tables only.
+    """
+    data = MarketData(spark, raw_root)
+    for name, frame in {**star_schema(data), "orders_transformed": orders_transformed(data.orders, data.payments)}.items():
+        frame.createOrReplaceTempView(name)
+    spark.sql(sql, args or {})
+
+
 def sql_report_export(spark: SparkSession, warehouse_root: str, sql: str = CONVERSION_FUNNEL_REPORT_SQL,
                       name: str = "conversion_funnel", reports_root: str | None = None, args: dict | None = None) -> DataFrame:
     """Run Spark SQL over the stored tables, save it as a headed CSV named ``name``, return its rows.

@@ -15,8 +15,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, history, kpis, orders, quality, revenue, reviews, shipping, shoppers, stats
+from orderlens.operators import cohorts, history, kpis, orders, quality, revenue, reviews, revisions, shipping, shoppers, stats, survival
 from orderlens.plans import cleaning, etl, reports, validation
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
@@ -33,6 +34,11 @@ def _ot(data: MarketData) -> DataFrame:
     return orders.orders_transformed(data.orders, data.payments)
 
 
+def _facts(data: MarketData, *needed: str) -> DataFrame:
+    """The per-order table without payments, and with few columns beside those needed."""
+    return orders.order_facts(data.orders, *needed)
+
+
 def _products_dim(data: MarketData) -> DataFrame:
     return orders.category_translation(data.products, data.categories)
 
@@ -58,22 +64,22 @@ def orders_transformed_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_over_time(spark: SparkSession, root: str) -> DataFrame:
     """Placed and delivered orders per purchase month."""
-    return kpis.orders_over_time(_ot(_data(spark, root)))
+    return kpis.orders_over_time(_facts(_data(spark, root)))
 
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers with one order versus more than one."""
-    return kpis.customer_retention(_ot(_data(spark, root)))
+    return kpis.customer_retention(_facts(_data(spark, root), "customer_id"))
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Orders placed, approved and delivered, as one row."""
-    return kpis.conversion_funnel(_ot(_data(spark, root)))
+    return kpis.conversion_funnel(_facts(_data(spark, root)))
 
 
 def funnel_stages(spark: SparkSession, root: str) -> DataFrame:
     """The conversion funnel in long form, one row per stage."""
-    return kpis.funnel_stages(kpis.conversion_funnel(_ot(_data(spark, root))))
+    return kpis.funnel_stages(kpis.conversion_funnel(_facts(_data(spark, root))))
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
@@ -88,18 +94,18 @@ def average_paid_order_value(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     """Percent of customers with more than one order; NULL ids are one customer."""
-    return kpis.repeat_purchase_rate(_ot(_data(spark, root)))
+    return kpis.repeat_purchase_rate(_facts(_data(spark, root), "customer_id"))
 
 
 def repeat_purchase_rate_known(spark: SparkSession, root: str) -> DataFrame:
     """Percent of known customer ids with more than one order."""
-    return kpis.repeat_purchase_rate_known(_ot(_data(spark, root)))
+    return kpis.repeat_purchase_rate_known(_facts(_data(spark, root), "customer_id"))
 
 
 def person_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     """Repeat purchase rate by person rather than by customer id."""
     data = _data(spark, root)
-    return kpis.person_repeat_rate(_ot(data), data.customers)
+    return kpis.person_repeat_rate(_facts(data, "customer_id"), data.customers)
 
 
 def monthly_payment_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -114,30 +120,30 @@ def delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
     """The five delivery measures over all orders, undelivered ones as 0 days."""
-    return kpis.delivery_summary(_ot(_data(spark, root)))
+    return kpis.delivery_summary(_facts(_data(spark, root)))
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's new customers that come back in each later month."""
     data = _data(spark, root)
-    return cohorts.customer_cohort_retention(orders.current_orders(data.orders), data.customers)
+    return cohorts.customer_cohort_retention(_facts(data, "customer_id"), data.customers)
 
 
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders, mean delivery days and late share per customer state."""
     data = _data(spark, root)
-    return kpis.delivery_performance_by_state(_ot(data), data.customers)
+    return kpis.delivery_performance_by_state(_facts(data, "customer_id"), data.customers)
 
 
 def late_delivery_distribution(spark: SparkSession, root: str) -> DataFrame:
     """On-time versus late orders with the late percentage."""
-    return kpis.late_delivery_distribution(_ot(_data(spark, root)))
+    return kpis.late_delivery_distribution(_facts(_data(spark, root)))
 
 
 def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
     """Five dashboard headline figures with display labels."""
     data = _data(spark, root)
-    ot = _ot(data)
+    ot = _facts(data, "customer_id")
     return kpis.kpi_cards(kpis.conversion_funnel(ot), kpis.average_paid_order_value(data.payments),
                           kpis.repeat_purchase_rate_known(ot))
 
@@ -151,13 +157,13 @@ def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFr
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders, mean delivery days and late share per seller."""
     data = _data(spark, root)
-    return kpis.seller_delivery_performance(data.order_items, _ot(data))
+    return kpis.seller_delivery_performance(data.order_items, _facts(data))
 
 
 def review_scores_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Review count, mean score and low-score share per delivery status."""
     data = _data(spark, root)
-    return reviews.review_scores_by_delivery(_ot(data), data.reviews)
+    return reviews.review_scores_by_delivery(_facts(data), data.reviews)
 
 
 def review_complaint_words(spark: SparkSession, root: str, low: int = 2) -> DataFrame:
@@ -170,10 +176,21 @@ def order_stage_times(spark: SparkSession, root: str) -> DataFrame:
     return shipping.order_stage_times(orders.current_orders(_data(spark, root).orders))
 
 
+def monthly_report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase month's order and delivery figures as they were known at every month's end."""
+    return revisions.monthly_report_revisions(read_order_feed(spark, root))
+
+
+def delivery_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of orders still undelivered after each day, per customer state, open orders included."""
+    feed = read_order_feed(spark, root).withColumn("last_arrival", F.col("arrived_at"))
+    return survival.delivery_survival_curve(history.latest_states(feed), _data(spark, root).customers)
+
+
 def delivery_by_distance(spark: SparkSession, root: str) -> DataFrame:
     """Delivery days, late share and freight per 100 km between seller and customer."""
     data = _data(spark, root)
-    return shipping.delivery_by_distance(data.order_items, _ot(data), data.customers, data.sellers, data.table("geo"))
+    return shipping.delivery_by_distance(data.order_items, _facts(data, "customer_id"), data.customers, data.sellers, data.table("geo"))
 
 
 def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +226,7 @@ def product_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFram
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Item revenue and distinct orders per category and purchase month."""
     data = _data(spark, root)
-    return revenue.category_monthly_revenue(data.order_items, _products_dim(data), _ot(data))
+    return revenue.category_monthly_revenue(data.order_items, _products_dim(data), _facts(data))
 
 
 def seller_performance(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -221,26 +238,26 @@ def seller_performance(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 def seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Lines, distinct orders and item revenue per seller and month."""
     data = _data(spark, root)
-    return revenue.seller_monthly_revenue(data.order_items, _ot(data))
+    return revenue.seller_monthly_revenue(data.order_items, _facts(data))
 
 
 def seller_state_flows(spark: SparkSession, root: str) -> DataFrame:
     """Item revenue and orders from each seller state to each customer state."""
     data = _data(spark, root)
-    return revenue.seller_state_flows(data.order_items, data.sellers, _ot(data), data.customers)
+    return revenue.seller_state_flows(data.order_items, data.sellers, _facts(data, "customer_id"), data.customers)
 
 
 def top_states_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top customer states by item revenue."""
     data = _data(spark, root)
-    return revenue.top_states_by_revenue(data.order_items, _ot(data), data.customers, k)
+    return revenue.top_states_by_revenue(data.order_items, _facts(data, "customer_id"), data.customers, k)
 
 
 def monthly_item_revenue(spark: SparkSession, root: str, start: date | None = None,
                          end: date | None = None) -> DataFrame:
     """Item revenue per purchase month (optional inclusive date range), trailing empty month dropped."""
     data = _data(spark, root)
-    return revenue.monthly_item_revenue(_ot(data), data.order_items, start, end)
+    return revenue.monthly_item_revenue(_facts(data), data.order_items, start, end)
 
 
 def monthly_item_revenue_range(spark: SparkSession, root: str, start: date = date(2022, 3, 1),
@@ -248,13 +265,13 @@ def monthly_item_revenue_range(spark: SparkSession, root: str, start: date = dat
     """The revenue trend restricted to an inclusive purchase-date range."""
     data = _data(spark, root)
     in_range, items = revenue.orders_in_range(data.orders, data.order_items, start, end)
-    return revenue.monthly_item_revenue(orders.current_orders(in_range), items, start, end)
+    return revenue.monthly_item_revenue(orders.order_facts(in_range), items, start, end)
 
 
 def monthly_state_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Orders, deliveries, lateness, delivery days and revenue per month and customer state."""
     data = _data(spark, root)
-    return revenue.monthly_state_kpis(_ot(data), data.customers, data.order_items)
+    return revenue.monthly_state_kpis(_facts(data, "customer_id"), data.customers, data.order_items)
 
 
 def payment_method_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -287,23 +304,23 @@ def summary_stats(spark: SparkSession, root: str, column: str = "delivery_time_d
 
 def delivery_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of delivery days, empty bins kept."""
-    return stats.delivery_histogram(_ot(_data(spark, root)), "delivery_time_days", bins)
+    return stats.delivery_histogram(_facts(_data(spark, root)), "delivery_time_days", bins)
 
 
 def delivery_density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of delivery days on a fixed grid."""
-    return stats.delivery_density(_ot(_data(spark, root)), "delivery_time_days", points)
+    return stats.delivery_density(_facts(_data(spark, root)), "delivery_time_days", points)
 
 
 def approx_delivery_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delivery-day percentiles over delivered orders."""
-    ot = _ot(_data(spark, root))
+    ot = _facts(_data(spark, root))
     return stats.approx_percentiles(ot.filter("delivered_flag = 1"), "delivery_time_days")
 
 
 def approx_median_delivery_days(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median of delivery days over all orders."""
-    return stats.approx_median(_ot(_data(spark, root)), "delivery_time_days")
+    return stats.approx_median(_facts(_data(spark, root)), "delivery_time_days")
 
 
 # -- quality ---------------------------------------------------------------
@@ -340,12 +357,12 @@ def required_columns(spark: SparkSession, root: str, table: str = "orders_transf
 
 def flag_distributions(spark: SparkSession, root: str) -> DataFrame:
     """Orders per value of the approved, delivered and late flags."""
-    return quality.flag_distributions(_ot(_data(spark, root)))
+    return quality.flag_distributions(_facts(_data(spark, root)))
 
 
 def late_requires_delivered(spark: SparkSession, root: str) -> DataFrame:
     """Orders flagged late but not delivered."""
-    return quality.late_requires_delivered(_ot(_data(spark, root)))
+    return quality.late_requires_delivered(_facts(_data(spark, root)))
 
 
 def undelivered_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +388,7 @@ def table_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def transform_validation(spark: SparkSession, root: str) -> DataFrame:
     """Findings on the per-order table: columns, flags, rule and summary."""
-    return quality.transform_validation(spark, _ot(_data(spark, root)))
+    return quality.transform_validation(spark, _facts(_data(spark, root)))
 
 
 # -- load and batch jobs ---------------------------------------------------
@@ -444,16 +461,24 @@ def dashboard_snapshot(spark: SparkSession, root: str, warehouse_root: str | Non
 
 def sql_report_export(spark: SparkSession, root: str, warehouse_root: str | None = None,
                       sql: str | None = None, name: str = "conversion_funnel") -> DataFrame:
-    """Load, then run a Spark SQL report over the stored tables and export it as CSV."""
+    """Load, then run a Spark SQL report over the stored tables and export it as CSV.
+
+    A query that can't run fails before anything is written.
+    """
+    reports.check_report_sql(spark, root, sql or reports.CONVERSION_FUNNEL_REPORT_SQL)
     warehouse_root = _loaded_warehouse(spark, root, warehouse_root)
     return reports.sql_report_export(spark, warehouse_root, sql or reports.CONVERSION_FUNNEL_REPORT_SQL, name)
 
 
 def sql_report_parameters(spark: SparkSession, root: str, warehouse_root: str | None = None, sql: str = reports.MONTHLY_REVENUE_REPORT_SQL,
                           name: str = "monthly_revenue", args: dict | None = None) -> DataFrame:
-    """Load, then run a Spark SQL report with named parameters; by default monthly revenue in 2022."""
-    warehouse_root = _loaded_warehouse(spark, root, warehouse_root)
+    """Load, then run a Spark SQL report with named parameters; by default monthly revenue in 2022.
+
+    A parameter without a value, or a query that can't run, fails before anything is written.
+    """
     args = {"start": date(2022, 1, 1), "end": date(2022, 12, 31)} if args is None else args
+    reports.check_report_sql(spark, root, sql, args)
+    warehouse_root = _loaded_warehouse(spark, root, warehouse_root)
     return reports.sql_report_export(spark, warehouse_root, sql, name, args=args)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import math
 
 
 def _norm(v):
@@ -17,13 +18,18 @@ def rows_of(df) -> list[tuple]:
 
 
 def _row_key(row: tuple) -> tuple:
-    return tuple((x is None, str(x)) for x in row)
+    """Sorts by everything but floats first, as those may differ in the last digit."""
+    return (*((x is None, str(x)) for x in row if not isinstance(x, float)), *(round(x, 3) for x in row if isinstance(x, float)))
+
+
+def _close(a, b) -> bool:
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.1e-6) if isinstance(a, float) and isinstance(b, float) else a == b
 
 
 def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
     """Multiset equality of rows, floats compared to six places."""
-    return (sorted(got, key=_row_key)
-            == sorted([tuple(_norm(x) for x in r) for r in expected], key=_row_key))
+    pairs = zip(sorted(got, key=_row_key), sorted(([_norm(x) for x in r] for r in expected), key=_row_key), strict=False)
+    return len(got) == len(expected) and all(len(a) == len(b) and all(map(_close, a, b)) for a, b in pairs)
 
 
 def plan_text(df, mode: str = "formatted") -> str:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 RAW_TABLES = ["market_orders", "shop_customers", "shop_sellers", "shop_products", "order_lines",
-              "order_payments", "order_reviews", "geolocation", "category_names"]
+              "order_payments", "order_reviews", "geolocation", "category_names", "order_feed", "events"]
 
 
 def data_root() -> str:

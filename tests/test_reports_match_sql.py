@@ -14,9 +14,11 @@ import pytest
 
 from comparing import rows_of, same_rows
 from orderlens import run
-from orderlens.operators import cohorts, kpis, orders, revenue, reviews, shipping, shoppers, stats
+from orderlens.operators import cohorts, kpis, orders, revenue, reviews, revisions, shipping, shoppers, stats, survival
 
 CASES = {
+    "monthly_report_revisions": (run.monthly_report_revisions, revisions.MONTHLY_REPORT_REVISIONS_SQL),
+    "delivery_survival_curve": (run.delivery_survival_curve, survival.DELIVERY_SURVIVAL_CURVE_SQL),
     "review_complaint_words": (run.review_complaint_words, reviews.REVIEW_COMPLAINT_WORDS_SQL),
     "order_stage_times": (run.order_stage_times, shipping.ORDER_STAGE_TIMES_SQL),
     "delivery_by_distance": (run.delivery_by_distance, shipping.DELIVERY_BY_DISTANCE_SQL),
