@@ -7,10 +7,12 @@ arrive counts.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import floor_days
+from orderlens.functions.columns import elapsed_seconds, floor_days
 from orderlens.operators.orders import current_rank_key
 from orderlens.schemas import ORDERS
 
@@ -39,14 +41,14 @@ def order_history(feed: DataFrame) -> DataFrame:
                          F.lead("arrived_at").over(arrival).alias("known_to"), "state.*")
 
 
-def latest_states(feed: DataFrame) -> DataFrame:
-    """One row per order: its state, and ``last_arrival``, when any row of it last arrived.
+def latest_states(feed: DataFrame, *greatest: str) -> DataFrame:
+    """One row per order: its state, ``last_arrival``, when any row of it last arrived, and the ``greatest`` value of other columns.
 
     Takes feed rows or earlier results of this function, in any mix and order.
     """
-    others = ["arrived_at", "feed_id", *STATE]
-    return feed.groupBy("order_id").agg(best_arrival().alias("best"), F.max("last_arrival").alias("last_arrival")).select(
-        "order_id", *(f"best.{c}" for c in others), "last_arrival")
+    others, kept = ["arrived_at", "feed_id", *STATE], ["last_arrival", *greatest]
+    return feed.groupBy("order_id").agg(best_arrival().alias("best"), *(F.max(c).alias(c) for c in kept)).select(
+        "order_id", *(f"best.{c}" for c in others), *kept)
 
 
 def latest_arrival(states: DataFrame) -> Column:
@@ -69,3 +71,32 @@ def overdue_orders(states: DataFrame) -> DataFrame:
     promised = F.col("order_estimated_delivery_date")
     late = states.filter(F.col("order_delivered_customer_date").isNull() & (promised < now) & ~is_closed())
     return late.select("order_id", "customer_id", "order_status", "order_estimated_delivery_date", floor_days(promised, now).alias("days_overdue"))
+
+
+def unpaid_orders(states: DataFrame, wait: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Orders placed more than ``wait`` before the last arrival in the feed and not paid, and for how many full hours.
+
+    ``states`` is what :func:`latest_states` returns with the greatest value of
+    ``paid``. Canceled and unavailable orders owe nothing.
+    """
+    now, purchased = latest_arrival(states), F.col("order_purchase_timestamp")
+    unpaid = states.filter(~F.coalesce("paid", F.lit(False)) & (purchased < now - F.lit(wait)) & ~is_closed())
+    return unpaid.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                         F.floor(elapsed_seconds(purchased, now) / 3600).cast("bigint").alias("hours_unpaid"))
+
+
+# Orders unpaid for a day, in DuckDB's dialect, for tests.
+UNPAID_ORDERS_SQL = """
+WITH latest AS (
+  SELECT *, (SELECT max(arrived_at) FROM order_feed) AS now FROM order_feed QUALIFY row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY (order_approved_at IS NOT NULL)::INT + (order_delivered_carrier_date IS NOT NULL)::INT
+             + (order_delivered_customer_date IS NOT NULL)::INT DESC,
+             order_delivered_customer_date DESC NULLS LAST, order_approved_at DESC NULLS LAST, arrived_at DESC, feed_id DESC) = 1
+)
+SELECT order_id, customer_id, order_status, order_purchase_timestamp,
+       CAST(floor((epoch_us(now) - epoch_us(order_purchase_timestamp)) / 3600000000) AS BIGINT) AS hours_unpaid
+FROM latest
+WHERE order_id NOT IN (SELECT order_id FROM order_payments WHERE order_id IS NOT NULL)
+  AND order_purchase_timestamp < now - INTERVAL 24 HOUR AND lower(trim(order_status)) NOT IN ('canceled', 'unavailable')
+"""

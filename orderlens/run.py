@@ -12,14 +12,15 @@ same logic on DataFrames you already have (for example warehouse tables).
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, history, kpis, orders, quality, revenue, reviews, revisions, shipping, shoppers, stats, survival
+from orderlens.operators import cohorts, forecast, history, kpis, orders, quality, revenue, reviews, revisions, shipping, shoppers, stats, survival
 from orderlens.plans import cleaning, etl, reports, validation
-from orderlens.session import fresh_dir
+from orderlens.session import checkpointed, fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
 from orderlens.sources.warehouse import Warehouse
 from orderlens.sources.raw import MarketData, read_order_feed, read_raw_table
@@ -187,6 +188,21 @@ def delivery_survival_curve(spark: SparkSession, root: str) -> DataFrame:
     return survival.delivery_survival_curve(history.latest_states(feed), _data(spark, root).customers)
 
 
+def delivery_time_forecast(spark: SparkSession, root: str, cutoff: datetime = datetime(2023, 1, 1), model_path: str | None = None) -> DataFrame:
+    """Delivery days of each order placed since ``cutoff``, foretold from those delivered before it, and the actual days.
+
+    The model is stored in ``model_path`` (a new folder) and read from there, as
+    later orders would be scored. ``actual_days`` is NULL for undelivered orders.
+    """
+    data = _data(spark, root)
+    known = checkpointed(forecast.purchase_facts(data.orders, data.order_items, data.customers, data.sellers, data.table("geo")))
+    facts, path = _facts(data), model_path or fresh_dir(spark, "delivery-model")
+    forecast.learn_delivery_times(known, facts, cutoff).save(path)
+    predicted = forecast.predict_delivery_times(PipelineModel.load(path), known)
+    since = facts.filter(F.col("order_purchase_timestamp") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return since.join(predicted, "order_id").select("order_id", "predicted_days", F.when(F.col("delivered_flag") == 1, F.col("delivery_time_days")).alias("actual_days"))
+
+
 def delivery_by_distance(spark: SparkSession, root: str) -> DataFrame:
     """Delivery days, late share and freight per 100 km between seller and customer."""
     data = _data(spark, root)

@@ -132,6 +132,24 @@ def start_arrived_order_state(spark: SparkSession, feed: str, work_root: str, ma
     return _merge_into(table, rows, f"{work_root}/checkpoint", available_now, compact_every), table
 
 
+PAYMENT_STATE_SCHEMA = T.StructType([*ARRIVED_STATE_SCHEMA.fields, T.StructField("paid", T.BooleanType())])
+
+
+def start_payment_state(spark: SparkSession, order_feed: str, payment_feed: str, work_root: str, max_files_per_trigger: int | None = None,
+                        available_now: bool = True, compact_every: int | None = 50) -> tuple[StreamingQuery, OrderStateTable]:
+    """Maintain the latest state of each order and whether any payment for it has arrived.
+
+    Both feeds run through one query. A payment that comes before its order waits
+    in the table, under the order's id, so neither feed has to be in order.
+    ``unpaid_orders(table.read())`` lists the unpaid orders at any moment.
+    """
+    table = OrderStateTable(spark, f"{work_root}/state", PAYMENT_STATE_SCHEMA, lambda rows: latest_states(rows, "paid"))
+    placed = read_feed(spark, order_feed, ORDER_FEED, max_files_per_trigger).withColumn("last_arrival", F.col("arrived_at"))
+    paid = read_feed(spark, payment_feed, PAYMENTS, max_files_per_trigger).select("order_id", F.lit(True).alias("paid"))
+    rows = placed.unionByName(paid, allowMissingColumns=True)
+    return _merge_into(table, rows, f"{work_root}/checkpoint", available_now, compact_every), table
+
+
 # -- monthly placed and delivered orders ----------------------------------------
 
 ORDERS_OVER_TIME_SCHEMA = T.StructType([

@@ -10,12 +10,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from comparing import rows_of, same_rows
+from conftest import duck_over
 from orderlens import run
 from orderlens.operators import orders
+from orderlens.operators.history import UNPAID_ORDERS_SQL, unpaid_orders
 from orderlens.plans.upsert import OrderStateTable, orders_upsert
 from orderlens.session import fresh_dir
 from orderlens.sources.snapshots import SnapshotTable
-from orderlens.sources.raw import read_raw_table
+from orderlens.sources.raw import read_order_feed, read_raw_table
 from orderlens.streaming import feeds
 
 
@@ -104,6 +107,22 @@ def test_stream_payment_totals_equal_batch(spark, odd_dir):
     assert same(got, run.payment_method_distribution(spark, odd_dir))
 
 
+@pytest.mark.parametrize("name,duck", [("sf0001", None), ("odd_dir", "duck_odd")])
+def test_unpaid_orders_after_both_feeds_in_any_order(spark, request, name, duck):
+    folder = request.getfixturevalue(name)
+    expected = (request.getfixturevalue(duck) if duck else duck_over(folder)).execute(UNPAID_ORDERS_SQL).fetchall()
+    payments, placed = split(read_raw_table(spark, folder, "order_payments"), 3), split(read_order_feed(spark, folder), 3)
+    feed, work = fresh_dir(spark, "feed"), fresh_dir(spark, "stream")
+    for orders_now, payments_now in (((2,), (1, 0)), ((0, 1), (2, 1))):  # one part of the payments comes twice
+        for n in orders_now:
+            placed[n].write.parquet(f"{feed}/orders/part={n}")
+        for n in payments_now:
+            payments[n].write.parquet(f"{feed}/payments/part={len(orders_now)}{n}")
+        query, states = feeds.start_payment_state(spark, f"{feed}/orders/*/*.parquet", f"{feed}/payments/*/*.parquet", work, max_files_per_trigger=1)
+        query.awaitTermination()
+    assert expected and same_rows(rows_of(unpaid_orders(states.read())), expected)
+
+
 def test_stream_order_state_equals_upsert(spark, odd_dir):
     raw = read_raw_table(spark, odd_dir, "market_orders")
 
