@@ -258,6 +258,25 @@ def monthly_state_kpis(ot: DataFrame, customers: DataFrame, items: DataFrame) ->
             .transform(sort_bounded, F.col("month").asc_nulls_first(), F.col("customer_state").asc_nulls_first()))
 
 
+def sales_cube(items: DataFrame, facts: DataFrame, customers: DataFrame, categories: DataFrame) -> DataFrame:
+    """Sales by purchase month, customer state and category, with every subtotal.
+
+    ``facts`` has one row per order with its customer, ``categories`` one per
+    product with its ``category``. A column that a row sums over is NULL there and
+    its flag (``all_months``, ``all_states``, ``all_categories``) is true, which
+    tells a subtotal from a missing state or category. Returns ``lines``, distinct
+    ``orders`` and ``item_revenue`` (NULL if no line has both parts). Lines are
+    summed per order and category first, so the subtotals multiply few rows.
+    """
+    keys = {"all_months": "month", "all_states": "customer_state", "all_categories": "category"}
+    known = facts.select("order_id", "customer_id", month_of("order_purchase_timestamp").alias("month"))
+    baskets = items.join(categories, "product_id", "left").groupBy("order_id", "category").agg(F.count(F.lit(1)).alias("_lines"), F.sum(item_revenue()).alias("_rev"))
+    placed = baskets.join(known, "order_id").join(customers.select("customer_id", "customer_state").distinct(), "customer_id", "left")
+    return placed.cube(*keys.values()).agg(
+        *((F.grouping(c) == 1).alias(flag) for flag, c in keys.items()), F.sum("_lines").alias("lines"), F.count_distinct("order_id").alias("orders"),
+        as_double(F.sum("_rev")).alias("item_revenue"))
+
+
 # --------------------------------------------------------------------------
 # Payments and reconciliation
 # --------------------------------------------------------------------------
@@ -337,6 +356,21 @@ def _with_ot(body: str) -> str:
     return f"WITH orders_transformed AS ({ORDERS_TRANSFORMED_SQL}),\n{_PRODUCTS_DIM}\n{body}"
 
 
+SALES_CUBE_SQL = f"""
+WITH categories AS (
+  SELECT product_id, min(product_category_name_english) AS category
+  FROM shop_products p LEFT JOIN category_names c ON p.product_category_name IS NOT DISTINCT FROM c.product_category_name
+  GROUP BY product_id
+), sold AS (
+  SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, customer_state, category, order_id, price + freight_value AS revenue
+  FROM order_lines JOIN ({ORDERS_TRANSFORMED_SQL}) USING (order_id) LEFT JOIN categories USING (product_id)
+  LEFT JOIN (SELECT DISTINCT customer_id, customer_state FROM shop_customers) USING (customer_id)
+)
+SELECT month, customer_state, category, grouping(month) = 1 AS all_months, grouping(customer_state) = 1 AS all_states,
+       grouping(category) = 1 AS all_categories, count(*) AS lines, count(DISTINCT order_id) AS orders, CAST(sum(revenue) AS DOUBLE) AS item_revenue
+FROM sold GROUP BY CUBE (month, customer_state, category)
+"""
+
 CATEGORY_MONTHLY_REVENUE_SQL = _with_ot("""
 SELECT p.product_category_name_english AS category,
        strftime(o.order_purchase_timestamp, '%Y-%m') AS month,

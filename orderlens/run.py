@@ -12,18 +12,18 @@ same logic on DataFrames you already have (for example warehouse tables).
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, forecast, history, kpis, orders, quality, revenue, reviews, revisions, shipping, shoppers, stats, survival
+from orderlens.operators import cohorts, demand, forecast, history, kpis, nearby, orders, quality, revenue, reviews, revisions, shipping, shoppers, stats, survival, visitors
 from orderlens.plans import cleaning, etl, reports, validation
 from orderlens.session import checkpointed, fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
 from orderlens.sources.warehouse import Warehouse
-from orderlens.sources.raw import MarketData, read_order_feed, read_raw_table
+from orderlens.sources.raw import MarketData, read_events, read_order_feed, read_raw_table
 from orderlens.schemas import SPEC_BY_RAW
 
 
@@ -203,6 +203,29 @@ def delivery_time_forecast(spark: SparkSession, root: str, cutoff: datetime = da
     return since.join(predicted, "order_id").select("order_id", "predicted_days", F.when(F.col("delivered_flag") == 1, F.col("delivery_time_days")).alias("actual_days"))
 
 
+def category_demand_forecast(spark: SparkSession, root: str, cutoff: datetime = datetime(2023, 6, 5)) -> DataFrame:
+    """Units that each category will sell in each of the four weeks after ``cutoff``, and those it did sell."""
+    data = _data(spark, root)
+    return demand.category_demand_forecast(data.order_items, _facts(data), data.products, data.categories, cutoff)
+
+
+def unusual_sales_days(spark: SparkSession, root: str, threshold: float = 4.0) -> DataFrame:
+    """Days on which a category sold far more or less than usual on that weekday."""
+    data = _data(spark, root)
+    return demand.unusual_sales_days(data.order_items, _facts(data), data.products, data.categories, threshold)
+
+
+def visitor_funnel(spark: SparkSession, root: str, steps: tuple[str, ...] = visitors.STEPS, window: timedelta = timedelta(days=7)) -> DataFrame:
+    """Visitors who get from viewing to buying, by the day on which they came."""
+    return visitors.visitor_funnel(read_events(spark, root), steps, window)
+
+
+def nearest_sellers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The sellers nearest to each zip prefix where customers live."""
+    data = _data(spark, root)
+    return nearby.nearest_sellers(data.customers, data.sellers, data.table("geo"), k)
+
+
 def delivery_by_distance(spark: SparkSession, root: str) -> DataFrame:
     """Delivery days, late share and freight per 100 km between seller and customer."""
     data = _data(spark, root)
@@ -448,6 +471,13 @@ def order_history(spark: SparkSession, root: str, warehouse_root: str | None = N
     return warehouse.write("order_history", history.order_history(read_order_feed(spark, root)))
 
 
+def sales_cube(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build, store and return sales by month, customer state and category with all subtotals."""
+    data, warehouse = _data(spark, root), Warehouse(spark, warehouse_root or fresh_dir(spark, "warehouse"))
+    categories = demand.product_categories(data.products, data.categories)
+    return warehouse.write("sales_cube", revenue.sales_cube(data.order_items, _facts(data, "customer_id"), data.customers, categories))
+
+
 def _loaded_warehouse(spark: SparkSession, root: str, warehouse_root: str | None) -> str:
     warehouse_root = warehouse_root or fresh_dir(spark, "warehouse")
     etl.etl_run(spark, root, warehouse_root)

@@ -37,6 +37,8 @@ ORDERS = _struct(
 )
 # The order feed: order rows in order of arrival, each with the time it arrived.
 ORDER_FEED = T.StructType([T.StructField("feed_id", T.LongType()), T.StructField("arrived_at", TS), *ORDERS.fields])
+# What visitors of the shop did.
+EVENTS = T.StructType([T.StructField("ts", TS), T.StructField("user_id", T.LongType()), T.StructField("event_type", S)])
 CUSTOMERS = _struct(
     ("customer_id", S), ("customer_unique_id", S), ("customer_zip_code_prefix", I),
     ("customer_city", S), ("customer_state", S),

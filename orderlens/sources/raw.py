@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.schemas import ORDER_FEED, RAW_TABLES, SPEC_BY_KEY, SPEC_BY_RAW, TableSpec
+from orderlens.schemas import EVENTS, ORDER_FEED, RAW_TABLES, SPEC_BY_KEY, SPEC_BY_RAW, TableSpec
 
 
 class MissingTableError(RuntimeError):
@@ -49,6 +49,11 @@ def read_order_feed(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "order_feed", ORDER_FEED)
 
 
+def read_events(spark: SparkSession, root: str) -> DataFrame:
+    """Read ``events``: what visitors of the shop did, and when."""
+    return _read(spark, root, "events", EVENTS)
+
+
 def _read(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     path = raw_path(root, name)
     try:

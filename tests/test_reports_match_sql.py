@@ -14,9 +14,13 @@ import pytest
 
 from comparing import rows_of, same_rows
 from orderlens import run
-from orderlens.operators import cohorts, kpis, orders, revenue, reviews, revisions, shipping, shoppers, stats, survival
+from orderlens.operators import cohorts, demand, kpis, nearby, orders, revenue, reviews, revisions, shipping, shoppers, stats, survival, visitors
 
 CASES = {
+    "nearest_sellers": (run.nearest_sellers, nearby.NEAREST_SELLERS_SQL),
+    "unusual_sales_days": (run.unusual_sales_days, demand.UNUSUAL_SALES_DAYS_SQL),
+    "visitor_funnel": (run.visitor_funnel, visitors.VISITOR_FUNNEL_SQL),
+    "sales_cube": (run.sales_cube, revenue.SALES_CUBE_SQL),
     "monthly_report_revisions": (run.monthly_report_revisions, revisions.MONTHLY_REPORT_REVISIONS_SQL),
     "delivery_survival_curve": (run.delivery_survival_curve, survival.DELIVERY_SURVIVAL_CURVE_SQL),
     "review_complaint_words": (run.review_complaint_words, reviews.REVIEW_COMPLAINT_WORDS_SQL),
