@@ -2,8 +2,8 @@
 
 Poor and toxic documents go, one document of each group of near copies stays,
 and what is left is packed into training sequences. Each stage's result is
-written as Parquet and read again by the next, so a stopped run loses one stage
-at most.
+written as Parquet and read again by the next. A run that is given a folder goes
+on from the last stage that was completed there.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import jobs, packing, quality, simhash, toxicity
 from orderlens.session import checkpointed, fresh_dir
+from orderlens.sources.warehouse import completed_writes
 
 LEAST_QUALITY = 0.5
 MOST_TOXICITY = 0.5
@@ -55,12 +56,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Run all stages over the documents of a folder; returns the packed pieces."""
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run all stages over the documents of a folder; returns the packed pieces.
+
+    Results are kept in ``folder``, by default a new one. After a stop, the same
+    call with the same folder repeats only the stage that was stopped and those
+    behind it.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    folder = fresh_dir(spark, "corpus")
+    folder = folder or fresh_dir(spark, "corpus")
     for n, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{n}"
-        stage(spark, docs, root).write.parquet(path)
-        docs = spark.read.parquet(path)
+        done = completed_writes(spark, f"{folder}/{n}-*")
+        if not done:
+            done = [fresh_dir(spark, f"{n}", folder)]
+            stage(spark, docs, root).write.parquet(done[0])
+        docs = spark.read.parquet(done[0])
     return docs

@@ -79,6 +79,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A path under the shared root that no earlier run has used."""
-    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+def fresh_dir(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path under ``parent``, by default the shared root, that no earlier run has used."""
+    return f"{parent or work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -29,6 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def completed_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern and whose write completed."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 PARTITION_COLUMNS = ["order_month"]
 
 
