@@ -183,3 +183,21 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (3, three), (None, four), (5, None)], key=str)
+
+
+def test_a_stopped_pipeline_goes_on_where_it_stopped(spark, tmp_path, monkeypatch):
+    spark.range(6).write.parquet(os.fspath(tmp_path / "documents.parquet"))
+    ran = []
+
+    def stage(number, broken=False):
+        def keep(spark, docs, root):
+            ran.append(number)
+            return docs.filter(F.col("id") >= number).withColumn("id", F.when(F.col("id") == 5, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")) if broken else F.col("id"))
+        return str(number), keep
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(1), stage(2, broken=True), stage(3)])
+    with pytest.raises(Exception):
+        corpus_pipeline.run(spark, os.fspath(tmp_path), os.fspath(tmp_path / "kept")).collect()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(1), stage(2), stage(3)])
+    assert sorted(r.id for r in corpus_pipeline.run(spark, os.fspath(tmp_path), os.fspath(tmp_path / "kept")).collect()) == [3, 4, 5]
+    assert ran == [1, 2, 2, 3]
