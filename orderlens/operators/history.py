@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import elapsed_seconds, floor_days
+from orderlens.functions.columns import col_of, elapsed_seconds, floor_days
 from orderlens.operators.orders import current_rank_key
 from orderlens.schemas import ORDERS
 
@@ -20,9 +20,20 @@ STATE = [c for c in ORDERS.fieldNames() if c != "order_id"]
 CLOSED = ("canceled", "unavailable")
 
 
+def _arrival() -> Column:
+    """A feed row that compares with others by the current-row rule, then by arrival."""
+    return F.struct(*current_rank_key(), "arrived_at", "feed_id", *STATE)
+
+
 def best_arrival() -> Column:
     """The best of some feed rows under the current-row rule, the last to arrive among equals."""
-    return F.max(F.struct(*current_rank_key(), "arrived_at", "feed_id", *STATE))
+    return F.max(_arrival())
+
+
+def _state(row: Column | str) -> Column:
+    """The order columns of such a row, or NULL without one."""
+    row = col_of(row)
+    return F.when(row.isNotNull(), F.struct(*(row[c].alias(c) for c in STATE)))
 
 
 def order_history(feed: DataFrame) -> DataFrame:
@@ -32,13 +43,18 @@ def order_history(feed: DataFrame) -> DataFrame:
     orders as known at t. Repeats, and late rows that are no better than what was
     known, begin no version.
     """
-    arrival = Window.partitionBy("order_id").orderBy("arrived_at", "feed_id")
-    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = feed.select("order_id", "arrived_at", "feed_id", best_arrival().over(so_far).alias("best")).select(
-        "order_id", "arrived_at", "feed_id", F.struct(*(f"best.{c}" for c in STATE)).alias("state"))
-    begins = states.withColumn("before", F.lag("state").over(arrival)).filter(~F.col("state").eqNullSafe(F.col("before")))
-    return begins.select("order_id", F.row_number().over(arrival).alias("version"), F.col("arrived_at").alias("known_from"),
-                         F.lead("arrived_at").over(arrival).alias("known_to"), "state.*")
+    rows = feed.select("order_id", "arrived_at", "feed_id", F.to_date("arrived_at").alias("day"), _arrival().alias("row"))
+    # The best row of earlier days is looked up, so only the rows of one day are sorted together, however long an order's feed is.
+    earlier = Window.partitionBy("order_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("order_id", "day").agg(F.max("row").alias("best")).select("order_id", "day", F.max("best").over(earlier).alias("earlier"))
+    today = Window.partitionBy("order_id", "day").orderBy("arrived_at", "feed_id")
+    best = F.greatest(F.max("row").over(today.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "earlier")
+    known = rows.join(days, ["order_id", "day"]).select("order_id", "day", "arrived_at", "feed_id", "earlier", best.alias("best"))
+    states = known.select("order_id", "arrived_at", "feed_id", _state("best").alias("state"), _state(F.coalesce(F.lag("best").over(today), "earlier")).alias("before"))
+    begins = states.filter(~F.col("state").eqNullSafe(F.col("before")))
+    versions = Window.partitionBy("order_id").orderBy("arrived_at", "feed_id")
+    return begins.select("order_id", F.row_number().over(versions).alias("version"), F.col("arrived_at").alias("known_from"),
+                         F.lead("arrived_at").over(versions).alias("known_to"), "state.*")
 
 
 def latest_states(feed: DataFrame, *greatest: str) -> DataFrame:
