@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, demand, forecast, history, kpis, nearby, orders, quality, revenue, reviews, revisions, shipping, shoppers, stats, survival, visitors
+from orderlens.operators import cohorts, demand, forecast, history, kpis, locations, nearby, orders, quality, revenue, reviews, revisions, shipping, shoppers, stats, survival, visitors
 from orderlens.plans import cleaning, etl, reports, validation
 from orderlens.session import checkpointed, fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
@@ -471,6 +471,12 @@ def order_history(spark: SparkSession, root: str, warehouse_root: str | None = N
     return warehouse.write("order_history", history.order_history(read_order_feed(spark, root)))
 
 
+def location_dim_load(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build, store and return ``location_dim``: city, state, position, customers and sellers of each zip prefix."""
+    data, warehouse = _data(spark, root), Warehouse(spark, warehouse_root or fresh_dir(spark, "warehouse"))
+    return warehouse.write("location_dim", locations.location_dim(data.geo, data.customers, data.sellers))
+
+
 def sales_cube(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Build, store and return sales by month, customer state and category with all subtotals."""
     data, warehouse = _data(spark, root), Warehouse(spark, warehouse_root or fresh_dir(spark, "warehouse"))

@@ -14,9 +14,10 @@ import pytest
 
 from comparing import rows_of, same_rows
 from orderlens import run
-from orderlens.operators import cohorts, demand, kpis, nearby, orders, revenue, reviews, revisions, shipping, shoppers, stats, survival, visitors
+from orderlens.operators import cohorts, demand, kpis, locations, nearby, orders, revenue, reviews, revisions, shipping, shoppers, stats, survival, visitors
 
 CASES = {
+    "location_dim_load": (run.location_dim_load, locations.LOCATION_DIM_SQL),
     "nearest_sellers": (run.nearest_sellers, nearby.NEAREST_SELLERS_SQL),
     "unusual_sales_days": (run.unusual_sales_days, demand.UNUSUAL_SALES_DAYS_SQL),
     "visitor_funnel": (run.visitor_funnel, visitors.VISITOR_FUNNEL_SQL),
