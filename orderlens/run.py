@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cohorts, demand, forecast, history, kpis, locations, nearby, orders, quality, revenue, reviews, revisions, shipping, shoppers, stats, survival, visitors
-from orderlens.plans import cleaning, etl, reports, validation
+from orderlens.plans import cleaning, erasure, etl, reports, validation
 from orderlens.session import checkpointed, fresh_dir
 from orderlens.sources.csv import read_csv_table, write_csv
 from orderlens.sources.warehouse import Warehouse
@@ -490,6 +490,11 @@ def _loaded_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
     return warehouse_root
 
 
+def personal_data_erasure(spark: SparkSession, root: str, warehouse_root: str | None = None, cutoff: datetime = datetime(2022, 1, 1)) -> DataFrame:
+    """Load, then erase the stored personal data of people who bought nothing since the cutoff; what was erased per customer id."""
+    return erasure.personal_data_erasure(spark, _loaded_warehouse(spark, root, warehouse_root), cutoff)
+
+
 def validated_etl(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Load, then table checks, then derived-feature checks; all findings."""
     return validation.validated_etl(spark, root, warehouse_root)

@@ -74,6 +74,28 @@ class Warehouse:
         df.createOrReplaceTempView(name)
         return df
 
+    def rewrite(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace table ``name`` by rows computed from it; return the stored table.
+
+        The rows are written beside the table first. If the job stops while the
+        table is replaced, :meth:`recovered` puts that copy in place.
+        """
+        df.write.mode("overwrite").parquet(self._staged(name))
+        stored = self.write(name, self.spark.read.parquet(self._staged(name)))
+        self.spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(self._staged(name))
+        return stored
+
+    def recovered(self, name: str) -> DataFrame:
+        """Table ``name``, after ending a :meth:`rewrite` of it that was stopped."""
+        if not self.has(name) and path_exists(self.spark, f"{self._staged(name)}/_SUCCESS"):
+            copy = self.spark.read.parquet(self._staged(name))
+            if not copy.isEmpty():
+                return self.write(name, copy)
+        return self.read(name)
+
+    def _staged(self, name: str) -> str:
+        return f"{self.root}/_staged/{name}"
+
     def register(self, *names: str) -> None:
         """Make published tables queryable by name from SQL."""
         for name in names:
