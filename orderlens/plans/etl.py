@@ -30,7 +30,7 @@ from orderlens.schemas import FEATURE_COLUMNS, ORDERS, RAW_TABLES, SPEC_BY_STORE
 from orderlens.session import fresh_dir
 from orderlens.sources.csv import PANDAS_MISSING_TOKENS, MissingExportError, read_csv_table, write_csv
 from orderlens.sources.raw import MarketData, load_raw_dataset, raw_dataset_summary, raw_path
-from orderlens.sources.warehouse import PARTITION_COLUMNS, Warehouse, path_exists
+from orderlens.sources.warehouse import Warehouse, path_exists
 
 log = logging.getLogger("orderlens.etl")
 
@@ -210,7 +210,7 @@ def orders_fact_by_month(spark: SparkSession, raw_root: str, warehouse_root: str
     # sorts its own rows by month and writes one file per month it holds.
     dated = fact.withColumn("order_month", month_of("order_purchase_timestamp"))
     wh = Warehouse(spark, warehouse_root)
-    wh.write(table, dated, partition_by=PARTITION_COLUMNS)
+    wh.write(table, dated, partition_by=["order_month"])
     stored = wh.read(table, partition_columns=True)
     return (stored.groupBy(F.col("order_month").alias("month")).agg(F.count(F.lit(1)).alias("row_count"))
             .transform(sort_bounded, F.col("month").asc_nulls_first()))

@@ -36,7 +36,8 @@ def completed_writes(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
-PARTITION_COLUMNS = ["order_month"]
+# Columns that only split stored files into folders: by purchase month, or by the batch that brought the rows.
+PARTITION_COLUMNS = ["order_month", "load_batch"]
 
 
 class Warehouse:
@@ -74,6 +75,20 @@ class Warehouse:
         df.createOrReplaceTempView(name)
         return df
 
+    def add_part(self, name: str, part: str, df: DataFrame) -> None:
+        """Add rows to table ``name`` as a named part; adding a part again replaces it."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/load_batch={part}")
+        self.publish(name)
+
+    def publish(self, name: str) -> None:
+        """Let readers see a table that was written folder by folder."""
+        self.mark(f"{self.path(name)}/_SUCCESS")
+
+    def mark(self, path: str) -> None:
+        """Write an empty file."""
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
     def rewrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` by rows computed from it; return the stored table.
 
