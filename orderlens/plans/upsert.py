@@ -67,15 +67,20 @@ class OrderStateTable:
         newer = [v for v in self.changes.versions() if (base is None or v > base) and (before is None or v < before)]
         return base, newer
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current table, or as it was before a version: one row per order id."""
+    def stored_rows(self, before: int | None = None) -> DataFrame:
+        """The newest base and the changes after it, or those before a version: an order has a row in each that knows it."""
         base, newer = self._live_parts(before)
         paths = [f"{self.changes.root}/version={v}" for v in newer]
         if base is not None:
             paths.append(f"{self.base.root}/version={base}")
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
+
+    def read(self) -> DataFrame:
+        """The current table: one row per order id."""
+        base, newer = self._live_parts()
+        rows = self.stored_rows()
         if base is not None and not newer:
             return rows
         return self.current(rows).select(*self.columns)

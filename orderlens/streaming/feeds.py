@@ -51,10 +51,19 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
     return writer.start()
 
 
-def current_row_changes(table: OrderStateTable, batch: DataFrame, epoch_id: int) -> DataFrame:
-    """What a micro-batch changes in the current orders: new rows with ``sign`` 1, replaced ones with -1."""
-    before = table.read(before=epoch_id).join(batch.select("order_id").distinct(), "order_id", "left_semi").select(*ORDER_COLUMNS)
-    after = current_orders(before.unionByName(batch.select(*ORDER_COLUMNS)))
+# What the counts read of an order.
+COUNTED = [c for c in ORDER_COLUMNS if ORDERS[c].dataType == T.TimestampNTZType()]
+
+
+def current_row_changes(table: OrderStateTable, epoch_id: int) -> DataFrame:
+    """What a merged micro-batch changed in the current orders: new rows with ``sign`` 1, replaced ones with -1.
+
+    Only the stored rows of the orders that arrived are compared, and of these
+    only the id and the times.
+    """
+    arrived = table.changes.read_version(epoch_id)
+    known = table.stored_rows(before=epoch_id).join(arrived.select("order_id"), "order_id", "left_semi")
+    before, after = current_orders(known, COUNTED), current_orders(known.unionByName(arrived), COUNTED)
     return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
 
@@ -69,13 +78,10 @@ def start_current_row_stream(spark: SparkSession, feed: str, checkpoint: str, si
     table = OrderStateTable(spark, f"{checkpoint}-orders")
 
     def dispatch(batch: DataFrame, epoch_id: int) -> None:
-        changes = current_row_changes(table, batch, epoch_id).persist()
-        try:
-            for sink in sinks:
-                sink(changes, epoch_id)
-            table.merge(changes.filter("sign = 1").drop("sign"), version=epoch_id)
-        finally:
-            changes.unpersist()
+        table.merge(batch, version=epoch_id)
+        changes = current_row_changes(table, epoch_id)
+        for sink in sinks:
+            sink(changes, epoch_id)
         if (epoch_id + 1) % compact_every == 0:
             table.compact()
 

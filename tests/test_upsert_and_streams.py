@@ -101,6 +101,16 @@ def test_stream_daily_late_deliveries_counts_current_rows(spark, odd_dir):
     assert same(got, expected)
 
 
+def test_small_micro_batches_are_stored_in_one_file_each(spark, odd_dir):
+    feed, work = fresh_dir(spark, "feed"), fresh_dir(spark, "stream")
+    for i, part in enumerate(split(read_raw_table(spark, odd_dir, "market_orders"), 2)):
+        part.coalesce(1).write.parquet(f"{feed}/part={i}")
+    query, _ = feeds.start_daily_late_deliveries(spark, f"{feed}/*/*.parquet", work, max_files_per_trigger=1)
+    query.awaitTermination()
+    stored = OrderStateTable(spark, f"{work}/checkpoint-orders").changes
+    assert [len(stored.read_version(v).inputFiles()) for v in stored.versions()] == [1, 1]
+
+
 def test_stream_payment_totals_equal_batch(spark, odd_dir):
     got = _feed_in_two_runs(spark, read_raw_table(spark, odd_dir, "order_payments"),
                             feeds.start_payment_method_totals)
