@@ -9,8 +9,8 @@ replays an interrupted one with the same epoch id, and each job writes its
 output for an epoch to a place named after that epoch, so a replay
 overwrites instead of double counting.
 
-* Payment totals are a plain streaming aggregation: the state store keeps one
-  running (count, sum) per payment type, since every payment row counts.
+* Payment totals add each micro-batch to the exact (count, sum) per payment type
+  of the one before, since every payment row counts.
 * The current-state table takes the best row per order of each micro-batch as
   one change version; reading it takes the greatest row per order, so the
   stream itself needs no state.
@@ -230,16 +230,18 @@ def start_payment_method_totals(spark: SparkSession, feed: str, work_root: str,
                                 available_now: bool = True) -> tuple[StreamingQuery, SnapshotTable]:
     """Running payment rows and value per payment type over the payment feed.
 
-    A stateful streaming aggregation in complete mode (one row per payment
-    type); each epoch's full result is stored as that epoch's snapshot.
+    Each micro-batch is added to the exact totals of the one before, a row per
+    payment type, and stored with them as that epoch's snapshot.
     """
     output = SnapshotTable(spark, f"{work_root}/output", PAYMENT_TOTALS_SCHEMA)
-    totals = (read_feed(spark, feed, PAYMENTS, max_files_per_trigger)
-              .groupBy("payment_type")
-              .agg(F.count(F.lit(1)).alias("count"), F.sum("payment_value").alias("_v")))
+    exact = SnapshotTable(spark, f"{work_root}/totals")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        output.write(batch.select("payment_type", "count", as_double("_v").alias("total_value")), version=epoch_id)
+        rows = batch.select("payment_type", F.lit(1).cast("bigint").alias("count"), F.col("payment_value").cast("decimal(38,2)").alias("value"))
+        if epoch_id > 0:  # fails when the totals so far are missing, rather than count from zero
+            rows = rows.unionByName(exact.read_version(epoch_id - 1))
+        exact.write(rows.groupBy("payment_type").agg(F.sum("count").alias("count"), F.sum("value").alias("value")), version=epoch_id)
+        output.write(exact.read_version(epoch_id).select("payment_type", "count", as_double("value").alias("total_value")), version=epoch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = read_feed(spark, feed, PAYMENTS, max_files_per_trigger).writeStream.foreachBatch(publish)
     return _start(writer, f"{work_root}/checkpoint", available_now), output

@@ -9,13 +9,10 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["market_orders", "shop_customers", "shop_sellers", "shop_products", "order_lines",
-              "order_payments", "order_reviews", "geolocation", "category_names", "order_feed", "events"]
-
+from comparing import duck_over
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -51,13 +48,6 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_over(sf001)

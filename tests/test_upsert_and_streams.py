@@ -7,15 +7,18 @@ the rest arrives.
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from comparing import rows_of, same_rows
-from conftest import duck_over
+from comparing import duck_over, rows_of, same_rows
 from orderlens import run
 from orderlens.operators import orders
 from orderlens.operators.history import UNPAID_ORDERS_SQL, unpaid_orders
 from orderlens.plans.upsert import OrderStateTable, orders_upsert
+from orderlens.schemas import ORDERS, PAYMENTS
 from orderlens.session import fresh_dir
 from orderlens.sources.snapshots import SnapshotTable
 from orderlens.sources.raw import read_order_feed, read_raw_table
@@ -101,9 +104,10 @@ def test_stream_daily_late_deliveries_counts_current_rows(spark, odd_dir):
     assert same(got, expected)
 
 
-def test_small_micro_batches_are_stored_in_one_file_each(spark, odd_dir):
+def test_small_micro_batches_are_stored_in_one_file_each(spark):
     feed, work = fresh_dir(spark, "feed"), fresh_dir(spark, "stream")
-    for i, part in enumerate(split(read_raw_table(spark, odd_dir, "market_orders"), 2)):
+    rows = spark.createDataFrame([(f"order {n}", "customer", "shipped", *[datetime(2018, 1, 1 + n % 28)] * 5) for n in range(300)], ORDERS)
+    for i, part in enumerate(split(rows, 2)):
         part.coalesce(1).write.parquet(f"{feed}/part={i}")
     query, _ = feeds.start_daily_late_deliveries(spark, f"{feed}/*/*.parquet", work, max_files_per_trigger=1)
     query.awaitTermination()
@@ -111,6 +115,17 @@ def test_small_micro_batches_are_stored_in_one_file_each(spark, odd_dir):
     assert [len(stored.read_version(v).inputFiles()) for v in stored.versions()] == [1, 1]
 
 
+def test_payment_totals_stay_exact_and_need_no_state_partitions(spark):
+    feed, work = fresh_dir(spark, "feed"), fresh_dir(spark, "stream")
+    paid = [("a", 1, "card", 1, Decimal("9007199254740993.01")), ("b", 1, "card", 1, Decimal("-9007199254740993.00")), ("c", 1, None, 1, None)]
+    for i, row in enumerate(paid):
+        spark.createDataFrame([row], PAYMENTS).coalesce(1).write.parquet(f"{feed}/part={i}")
+        query, totals = feeds.start_payment_method_totals(spark, f"{feed}/*/*.parquet", work)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert {tuple(r) for r in totals.read().collect()} == {("card", 2, 0.01), (None, 1, None)}
+
+
 def test_stream_payment_totals_equal_batch(spark, odd_dir):
     got = _feed_in_two_runs(spark, read_raw_table(spark, odd_dir, "order_payments"),
                             feeds.start_payment_method_totals)
