@@ -60,7 +60,7 @@ WITH latest AS (
   FROM lasted a GROUP BY ALL
 )
 SELECT customer_state, day, at_risk, delivered, still_open,
-       (SELECT product(1 - b.delivered / b.at_risk) FROM days b
+       (SELECT product(1 - b.delivered / b.at_risk ORDER BY b.day) FROM days b
         WHERE b.customer_state IS NOT DISTINCT FROM a.customer_state AND b.day <= a.day) AS share_undelivered
 FROM days a
 """
